@@ -31,7 +31,7 @@ def _norm(v):
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v.asDict().values())
     if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not isinstance(v, (str, bytes))):
-        seq = v.tolist() if hasattr(v, "tolist") else v
+        seq = v.tolist() if hasattr(v, "tolist") else list(v)
         if isinstance(seq, list):
             return tuple(_norm(x) for x in seq)
         return _norm(seq)

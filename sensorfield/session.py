@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
-    Written intermediate tables, stream progress and result tables all go below it, so that
-    every executor can read them and a lost executor does not lose them.
+    Written intermediate tables, stream progress and result tables all go below it, so every
+    executor can read them and a lost executor does not lose them. A session in local mode with no
+    folder named gets a new one on the local disk, which is all its executors share; a cluster
+    session must name one.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ValueError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir is not set; name a shared folder for intermediate tables")
+        path = tempfile.mkdtemp(prefix="sensorfield-")
+        spark.conf.set("spark.checkpoint.dir", path)
+        spark.sparkContext.setCheckpointDir(f"{path}/rdd")
     return path.rstrip("/")
 
 
@@ -26,6 +31,8 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df):
-    """Materialise a DataFrame reliably in the checkpoint folder and continue from it."""
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared folder and continue from the stored copy."""
+    path = fresh_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -99,9 +99,6 @@ PEAK_QUANTILE = 0.999
 SCALE_FLOOR = {"excess": 6.0, "raw": 20.0}
 MODES = ("raw", "excess")
 
-# Kernel reach of the field series, in kernel widths. Beyond 10 sigma a point's weight is below
-# exp(-50), about 2e-22, so leaving it out changes no estimate above double rounding noise.
-EXACT_REACH_SIGMAS = 10.0
 # Reach of the bounded approximation, in kernel widths.
 BOUNDED_REACH_SIGMAS = 8.0
 

@@ -8,11 +8,16 @@ For a node ``g`` and the points ``i`` of one frame::
     z       = sum(k_i * value_i) / max(support, 1e-12)
     masked when support < min_support or sqrt(min(d2_i)) > max_dist
 
-Instead of pairing every point with every node, each point is expanded to the nodes within a
-reach ``R`` (two ``explode(sequence(...))`` generators over node indexes), and the three sums are
-aggregated per frame and node. The aggregate combines map-side, so the shuffle carries nodes, not
-pairs. A point beyond ``R`` adds at most ``w * exp(-R^2 / (2 sigma^2))`` to the support, which is
-the whole approximation; ``reach=None`` pairs every point with every node instead.
+Points of one frame that share a position are merged first. Two methods then give the sums:
+
+- exact (no reach): the kernel factorises along lon and lat, so within a group of one frame's
+  points the sums at all nodes are two small matrix products, computed with NumPy in
+  ``applyInPandas`` tasks; a frame with many points is split into chunks whose sums Spark adds
+  per node. Every point counts at every node.
+- bounded (a reach ``R``): each point is expanded to the nodes within ``R`` by two
+  ``explode(sequence(...))`` generators over node indexes, and the sums are a map-side combined
+  aggregate per frame and node, so the shuffle carries nodes, not pairs. A point beyond ``R``
+  adds at most ``w * exp(-R^2 / (2 sigma^2))`` to the support.
 """
 
 from __future__ import annotations
@@ -68,12 +73,12 @@ class Grid:
 
 @dataclass(frozen=True)
 class Kernel:
-    """Kernel width, the two masks and the reach of each point (``None`` for every node)."""
+    """Kernel width, the two masks and the reach of each point (``None``: every node)."""
 
     sigma: float = config.SIGMA
     max_dist: float = config.MAX_DIST
     min_support: float = config.MIN_SUPPORT
-    reach: float | None = config.EXACT_REACH_SIGMAS * config.SIGMA
+    reach: float | None = None
 
     def with_reach(self, sigmas: float | None) -> Kernel:
         return Kernel(self.sigma, self.max_dist, self.min_support,
@@ -131,19 +136,13 @@ def assign_frames(points: DataFrame, frames: Frames, ts: str = "ts") -> DataFram
     )
 
 
-def neighbours(points: DataFrame, grid: Grid, reach: float | None) -> DataFrame:
+def neighbours(points: DataFrame, grid: Grid, reach: float) -> DataFrame:
     """Pair each point (``lon, lat``) with the nodes within ``reach``: adds ``ix, iy, d2``.
 
     The index ranges are one node wider than the reach on each side and the exact ``d2 <= R^2``
-    test decides, so no node within the reach is lost to rounding. With ``reach=None`` every node
-    is paired with every point.
+    test decides, so no node within the reach is lost to rounding.
     """
     lon, lat = F.col("lon"), F.col("lat")
-    if reach is None:
-        nodes = F.broadcast(grid_nodes(points.sparkSession, grid).select(
-            "ix", "iy", F.col("lon").alias("_nlon"), F.col("lat").alias("_nlat")))
-        return points.crossJoin(nodes).withColumn(
-            "d2", F.pow(F.col("_nlon") - lon, 2) + F.pow(F.col("_nlat") - lat, 2)).drop("_nlon", "_nlat")
     r2 = reach * reach
     ix_lo = F.greatest(F.floor((lon - F.lit(reach + grid.lon_min)) / F.lit(grid.lon_step)), F.lit(0))
     ix_hi = F.least(F.ceil((lon + F.lit(reach - grid.lon_min)) / F.lit(grid.lon_step)), F.lit(grid.nx - 1))
@@ -167,7 +166,18 @@ def neighbours(points: DataFrame, grid: Grid, reach: float | None) -> DataFrame:
     )
 
 
-def spread(points: DataFrame, keys: Sequence[str], reach: float | None,
+def merge_coincident(points: DataFrame, keys: Sequence[str], weight: str = "obs_weight",
+                     value: str = "value") -> DataFrame:
+    """Merge points of one key that share an exact position: ``*keys, lon, lat, _w, _wv``.
+
+    Points at one position have the same kernel weight at every node, so summing ``w`` and
+    ``w * value`` first changes nothing in the field; parked units report many such points.
+    """
+    return points.groupBy(*keys, "lon", "lat").agg(
+        F.sum(weight).alias("_w"), F.sum(F.col(weight) * F.col(value)).alias("_wv"))
+
+
+def spread(points: DataFrame, keys: Sequence[str], reach: float,
            parts: int | None = None) -> DataFrame:
     """Spread the point table over enough tasks before it is expanded to nodes.
 
@@ -176,24 +186,111 @@ def spread(points: DataFrame, keys: Sequence[str], reach: float | None,
     one task's partial aggregate covers neighbouring nodes of one frame.
     """
     n = parts or points.sparkSession.sparkContext.defaultParallelism * 4
-    tile_size = 4 * (reach or config.SIGMA * config.EXACT_REACH_SIGMAS)
+    tile_size = 4 * reach
     tile = F.floor(F.col("lon") / F.lit(tile_size)) * 7919 + F.floor(F.col("lat") / F.lit(tile_size))
     return points.withColumn("_tile", tile).repartition(n, *keys, "_tile").drop("_tile")
 
 
+SUMS_SCHEMA = "ix int, iy int, support double, _wsum double, _min_d2 double"
+# Points handled by one task of the exact method; a key with more is split into chunks.
+CHUNK_POINTS = 20_000
+
+
+def _separable_sums(grid: Grid, kernel: Kernel, keys: list[str]):
+    """Per group of merged points: the exact kernel sums at every node, and the squared distance
+    to the nearest point for nodes within ``max_dist`` (infinite elsewhere).
+
+    The Gaussian factorises, ``exp(-(dx^2 + dy^2) / 2s^2) = gx * gy``, so the sums over all points
+    are two matrix products, ``(gx * w)^T @ gy`` and ``(gx * w * v)^T @ gy``.
+    """
+    import numpy as np
+    import pandas as pd
+
+    # Only plain numbers enter the task closure, so executors need nothing but NumPy and pandas.
+    nx, ny = grid.nx, grid.ny
+    lon_min, lat_min, lon_step, lat_step = grid.lon_min, grid.lat_min, grid.lon_step, grid.lat_step
+    node_lon = grid.lon_min + np.arange(nx) * grid.lon_span / (nx - 1)
+    node_lat = grid.lat_min + np.arange(ny) * grid.lat_span / (ny - 1)
+    two_s2 = 2.0 * kernel.sigma * kernel.sigma
+    min_support, max_d2 = kernel.min_support, kernel.max_dist ** 2
+    kx = int(np.ceil(kernel.max_dist / lon_step)) + 1
+    ky = int(np.ceil(kernel.max_dist / lat_step)) + 1
+    keys = list(keys)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        lon = pdf["lon"].to_numpy(float)
+        lat = pdf["lat"].to_numpy(float)
+        w = pdf["_w"].to_numpy(float)
+        wv = pdf["_wv"].to_numpy(float)
+        gx = np.exp(-((node_lon[None, :] - lon[:, None]) ** 2) / two_s2)
+        gy = np.exp(-((node_lat[None, :] - lat[:, None]) ** 2) / two_s2)
+        support = (gx * w[:, None]).T @ gy
+        wsum = (gx * wv[:, None]).T @ gy
+        near = np.full((nx, ny), np.inf)
+        cx = np.rint((lon - lon_min) / lon_step).astype(np.int64)
+        cy = np.rint((lat - lat_min) / lat_step).astype(np.int64)
+        for dx in range(-kx, kx + 1):
+            ix = cx + dx
+            okx = (ix >= 0) & (ix < nx)
+            for dy in range(-ky, ky + 1):
+                iy = cy + dy
+                ok = okx & (iy >= 0) & (iy < ny)
+                d2 = (node_lon[ix[ok]] - lon[ok]) ** 2 + (node_lat[iy[ok]] - lat[ok]) ** 2
+                np.minimum.at(near, (ix[ok], iy[ok]), d2)
+        ii, jj = np.meshgrid(np.arange(nx), np.arange(ny), indexing="ij")
+        out = pd.DataFrame({
+            "ix": ii.ravel().astype(np.int32), "iy": jj.ravel().astype(np.int32),
+            "support": support.ravel(), "_wsum": wsum.ravel(), "_min_d2": near.ravel(),
+        })
+        if int(pdf["_chunks"].iloc[0]) == 1:
+            # The group holds every point of its key, so masked nodes can be left out here.
+            keep = (out["support"] >= min_support) & (out["_min_d2"] <= max_d2)
+            out = out[keep.to_numpy()]
+        for k in reversed(keys):
+            out.insert(0, k, pdf[k].iloc[0])
+        return out
+
+    return run
+
+
+def _exact_sums(points: DataFrame, keys: list[str], grid: Grid, kernel: Kernel) -> DataFrame:
+    counts = points.groupBy(*keys).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(CHUNK_POINTS)).cast("long").alias("_chunks"))
+    # One row per key: keys are modes and frames, a number set by the parameters.
+    chunked = points.join(F.broadcast(counts), keys).withColumn(
+        "_chunk", F.pmod(F.xxhash64("lon", "lat"), F.col("_chunks")))
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in points.schema if f.name in keys)
+    sums = chunked.groupBy(*keys, "_chunk").applyInPandas(
+        _separable_sums(grid, kernel, keys), f"{schema}, {SUMS_SCHEMA}")
+    return sums.groupBy(*keys, "ix", "iy").agg(
+        F.sum("support").alias("support"), F.sum("_wsum").alias("_wsum"), F.min("_min_d2").alias("_min_d2"))
+
+
+def _radius_sums(points: DataFrame, keys: list[str], grid: Grid, kernel: Kernel,
+                 parts: int | None) -> DataFrame:
+    pairs = neighbours(spread(points, keys, kernel.reach, parts), grid, kernel.reach)
+    k = F.exp(-F.col("d2") / F.lit(2.0 * kernel.sigma * kernel.sigma))
+    return pairs.groupBy(*keys, "ix", "iy").agg(
+        F.sum(k * F.col("_w")).alias("support"),
+        F.sum(k * F.col("_wv")).alias("_wsum"),
+        F.min("d2").alias("_min_d2"),
+    )
+
+
 def kernel_field(points: DataFrame, keys: Sequence[str], grid: Grid, kernel: Kernel,
                  weight: str = "obs_weight", value: str = "value", parts: int | None = None) -> DataFrame:
     """Per ``keys`` (for example mode and frame) and unmasked node: ``*keys, ix, iy, lon, lat, z,
-    support, min_dist``. Masked nodes are absent."""
+    support, min_dist``. Masked nodes are absent.
+
+    With ``kernel.reach`` unset every point counts at every node (the exact, separable method);
+    with a reach, each point is expanded only to the nodes within it.
+    """
     keys = list(keys)
-    pts = spread(points.select(*keys, "lon", "lat", weight, value), keys, kernel.reach, parts)
-    pairs = neighbours(pts, grid, kernel.reach)
-    k = F.col(weight) * F.exp(-F.col("d2") / F.lit(2.0 * kernel.sigma * kernel.sigma))
-    sums = pairs.groupBy(*keys, "ix", "iy").agg(
-        F.sum(k).alias("support"),
-        F.sum(k * F.col(value)).alias("_wsum"),
-        F.min("d2").alias("_min_d2"),
-    )
+    merged = merge_coincident(points, keys, weight, value)
+    if kernel.reach is None:
+        sums = _exact_sums(merged, keys, grid, kernel)
+    else:
+        sums = _radius_sums(merged, keys, grid, kernel, parts)
     unmasked = (F.col("support") >= F.lit(kernel.min_support)) & (
         F.sqrt("_min_d2") <= F.lit(kernel.max_dist))
     return sums.where(unmasked).select(

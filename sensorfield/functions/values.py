@@ -64,19 +64,37 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
 
 
-def parse_number(text: Column) -> Column:
-    """A finite double from decimal text, else null (``nan``, ``inf``, ``1d``, ``NA``, empty)."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text).try_cast("double")
+def decimal_or_null(text: Column) -> Column:
+    """The double written by decimal text, else null; may be infinite for a huge exponent."""
+    return F.when(text.rlike(DECIMAL_PATTERN), text).try_cast("double")
+
+
+def finite_or_null(value: Column) -> Column:
+    """The value when it is finite, else null."""
     return F.when(is_finite(value), value)
 
 
-def parse_id(text: Column) -> Column:
-    """A bigint from decimal text with an integral value (``7``, ``7.0``), else null."""
-    value = parse_number(text)
+def integral_or_null(value: Column) -> Column:
+    """The value as a bigint when it is a whole number within range, else null."""
     ok = (value == F.floor(value)) & (F.abs(value) < F.lit(9.2e18))
     return F.when(ok, value.cast("long"))
 
 
+def parse_number(text: Column) -> Column:
+    """A finite double from decimal text, else null (``nan``, ``inf``, ``1d``, ``NA``, empty).
+
+    Pass a column reference: the text is read more than once. Over many columns, stage the
+    steps (``decimal_or_null``, then ``finite_or_null``) as separate columns instead, so each
+    pattern match runs once per field.
+    """
+    return finite_or_null(decimal_or_null(text))
+
+
+def parse_id(text: Column) -> Column:
+    """A bigint from decimal text with an integral value (``7``, ``7.0``), else null."""
+    return integral_or_null(parse_number(text))
+
+
 def parse_time(text: Column) -> Column:
     """A ``timestamp_ntz`` from ``YYYY-MM-DD HH:MM:SS[.fff]`` (space or T), else null."""
     return F.when(text.rlike(TIME_PATTERN), F.regexp_replace(text, "T", " ")).try_cast("timestamp_ntz")

@@ -253,12 +253,18 @@ def _separable_sums(grid: Grid, kernel: Kernel, keys: list[str]):
     return run
 
 
-def _exact_sums(points: DataFrame, keys: list[str], grid: Grid, kernel: Kernel) -> DataFrame:
+def _exact_sums(points: DataFrame, keys: list[str], grid: Grid, kernel: Kernel,
+                parts: int | None) -> DataFrame:
     counts = points.groupBy(*keys).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(CHUNK_POINTS)).cast("long").alias("_chunks"))
     # One row per key: keys are modes and frames, a number set by the parameters.
     chunked = points.join(F.broadcast(counts), keys).withColumn(
         "_chunk", F.pmod(F.xxhash64("lon", "lat"), F.col("_chunks")))
+    # The point table is small but each group's kernel work is large: a fixed partition count
+    # keeps adaptive execution from merging all groups into a few tasks, and the grouping below
+    # reuses this partitioning without another shuffle.
+    parts = parts or points.sparkSession.sparkContext.defaultParallelism * 4
+    chunked = chunked.repartition(parts, *keys, "_chunk")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in points.schema if f.name in keys)
     sums = chunked.groupBy(*keys, "_chunk").applyInPandas(
         _separable_sums(grid, kernel, keys), f"{schema}, {SUMS_SCHEMA}")
@@ -288,7 +294,7 @@ def kernel_field(points: DataFrame, keys: Sequence[str], grid: Grid, kernel: Ker
     keys = list(keys)
     merged = merge_coincident(points, keys, weight, value)
     if kernel.reach is None:
-        sums = _exact_sums(merged, keys, grid, kernel)
+        sums = _exact_sums(merged, keys, grid, kernel, parts)
     else:
         sums = _radius_sums(merged, keys, grid, kernel, parts)
     unmasked = (F.col("support") >= F.lit(kernel.min_support)) & (
@@ -316,9 +322,15 @@ def field_scale(spark: SparkSession, field: DataFrame, q: float,
     vals = field.where(F.col("z").isNotNull() & ~F.isnan("z") & (F.col("z") > 0)
                        & (F.col("z") < F.lit(float("inf")))).select("mode", F.col("z").alias("v"))
     if exact:
-        counted = vals.groupBy("mode", "v").agg(F.count(F.lit(1)).alias("_c"))
-        agg = counted.groupBy("mode").agg(
-            F.sum("_c").cast("long").alias("n"), F.percentile("v", F.lit(q), F.col("_c")).alias("_p"))
+        # Field values number at most nodes times frames per mode, whatever the readings, so one
+        # task per mode can sort them; that reads the field once, where the bracketed method for
+        # unbounded inputs (``stats.exact_quantile_raw``) needs several passes.
+        pos = F.lit(q) * (F.size("_s") - 1)
+        lo, hi = F.floor(pos).cast("int"), F.ceil(pos).cast("int")
+        a, b = F.get(F.col("_s"), lo), F.get(F.col("_s"), hi)
+        agg = vals.groupBy("mode").agg(F.sort_array(F.collect_list("v")).alias("_s")).select(
+            "mode", F.size("_s").cast("long").alias("n"),
+            F.when(lo == hi, a).otherwise((hi - pos) * a + (pos - lo) * b).alias("_p"))
     else:
         agg = vals.groupBy("mode").agg(
             F.count(F.lit(1)).alias("n"),

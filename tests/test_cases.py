@@ -139,6 +139,32 @@ def test_quantile_cases(spark):
     assert stats.positive_quantile(small.where("cpm > 5"), "cpm", 0.99, 6.0).collect()[0].value == 6.0
 
 
+
+def _interpolated(values, q):
+    v = sorted(values)
+    pos = q * (len(v) - 1)
+    lo, hi = math.floor(pos), math.ceil(pos)
+    return v[lo] if lo == hi else (hi - pos) * v[lo] + (pos - lo) * v[hi]
+
+
+@pytest.mark.parametrize("accuracy,margin", [(10_000, None), (20, None), (2, 0.0)])
+def test_exact_quantile_matches_sorting(spark, accuracy, margin):
+    """Bracketed ranking agrees with a full sort, also when a coarse sketch misses the ranks."""
+    rng = random.Random(7)
+    rows = []
+    for key, n in (("a", 3000), ("b", 1), ("c", 57)):
+        for _ in range(n):
+            # Repeated values: few decimals, like stored readings.
+            rows.append((key, float(rng.choice([rng.randint(1, 40), round(rng.random() * 1000, 1)]))))
+    df = spark.createDataFrame(rows, "k string, v double")
+    for q in (0.99, 0.999, 0.5, 0.0, 1.0):
+        got = {r.k: (r.n, r._p) for r in stats.exact_quantile_raw(df, q, ["k"], accuracy, margin).collect()}
+        for key in ("a", "b", "c"):
+            vals = [v for k, v in rows if k == key]
+            assert got[key][0] == len(vals)
+            assert got[key][1] == pytest.approx(_interpolated(vals, q), rel=1e-12, abs=1e-12)
+
+
 KERNEL_CASES = [
     ([(0.011, 1.0, 10.0)], 10.0),
     ([(0.012, 1.0, 10.0)], None),

@@ -264,12 +264,19 @@ def _exact_sums(points: DataFrame, keys: list[str], grid: Grid, kernel: Kernel,
     # keeps adaptive execution from merging all groups into a few tasks, and the grouping below
     # reuses this partitioning without another shuffle.
     parts = parts or points.sparkSession.sparkContext.defaultParallelism * 4
-    chunked = chunked.repartition(parts, *keys, "_chunk")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in points.schema if f.name in keys)
-    sums = chunked.groupBy(*keys, "_chunk").applyInPandas(
-        _separable_sums(grid, kernel, keys), f"{schema}, {SUMS_SCHEMA}")
-    return sums.groupBy(*keys, "ix", "iy").agg(
+    run = _separable_sums(grid, kernel, keys)
+
+    def sums_of(groups: DataFrame) -> DataFrame:
+        return groups.repartition(parts, *keys, "_chunk").groupBy(*keys, "_chunk").applyInPandas(
+            run, f"{schema}, {SUMS_SCHEMA}")
+
+    # A key held by one group gets its final sums there; only keys split into chunks add their
+    # chunks per node. The two branches read disjoint groups, so no kernel work runs twice.
+    whole = sums_of(chunked.where(F.col("_chunks") == 1))
+    split = sums_of(chunked.where(F.col("_chunks") > 1)).groupBy(*keys, "ix", "iy").agg(
         F.sum("support").alias("support"), F.sum("_wsum").alias("_wsum"), F.min("_min_d2").alias("_min_d2"))
+    return whole.unionByName(split)
 
 
 def _radius_sums(points: DataFrame, keys: list[str], grid: Grid, kernel: Kernel,

@@ -165,6 +165,35 @@ def test_exact_quantile_matches_sorting(spark, accuracy, margin):
             assert got[key][1] == pytest.approx(_interpolated(vals, q), rel=1e-12, abs=1e-12)
 
 
+
+def test_chunked_kernel_sums_equal_one_group(spark, monkeypatch):
+    """Splitting a frame's points into chunks and adding them per node changes nothing."""
+    rng = random.Random(3)
+    box = config.BOX
+    rows = []
+    for frame, n in ((0, 45), (1, 4)):
+        for i in range(n):
+            lon = box.lon_min + rng.random() * (box.lon_max - box.lon_min) * 0.2
+            lat = box.lat_min + rng.random() * (box.lat_max - box.lat_min) * 0.2
+            rows.append(("raw", frame, lon, lat, 1.0 + (i % 2) * 0.6, float(rng.randint(0, 90))))
+    rows.append(rows[0])  # a repeated point
+    pts = spark.createDataFrame(rows, "mode string, frame int, lon double, lat double, obs_weight double, value double")
+    grid, kernel = fo.Grid.over(), fo.Kernel()
+
+    def field():
+        out = fo.kernel_field(pts, ["mode", "frame"], grid, kernel).toPandas()
+        return out.sort_values(["frame", "ix", "iy"]).reset_index(drop=True)
+
+    whole = field()
+    monkeypatch.setattr(fo, "CHUNK_POINTS", 7)
+    chunked = field()
+    assert len(whole) > 0 and set(whole["frame"]) == {0, 1}
+    assert list(chunked[["frame", "ix", "iy"]].itertuples(index=False)) == list(
+        whole[["frame", "ix", "iy"]].itertuples(index=False))
+    for c in ("z", "support", "min_dist"):
+        assert chunked[c].to_numpy() == pytest.approx(whole[c].to_numpy(), rel=1e-9, abs=1e-12)
+
+
 KERNEL_CASES = [
     ([(0.011, 1.0, 10.0)], 10.0),
     ([(0.012, 1.0, 10.0)], None),

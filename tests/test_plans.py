@@ -4,8 +4,12 @@ cross join, and no window over a whole sensor."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorfield.plans import field_jobs, ingest_jobs, series_jobs
+from sensorfield.plans.ingest import ingest, read_stored
+from sensorfield.session import fresh_path
+from sensorfield.sources import tables as tb
 
 
 def plan(df) -> str:
@@ -47,3 +51,16 @@ def test_ingestion_reads_only_needed_columns(spark, sf001):
     text = plan(ingest_jobs.load_mobile_readings(spark, sf001))
     assert "FlatMapGroupsInPandas" not in text
     assert "ReadSchema: struct<line_id:bigint,feed:string,file_name:string,line_no:int,text:string>" in text
+
+
+def test_quarantine_holds_each_dropped_line_with_its_text(spark, sf001):
+    out = fresh_path(spark, "quarantine-test")
+    ingest(tb.read_table(spark, sf001, "feed_lines"), out)
+    quarantine = read_stored(spark, out, "quarantine")
+    lines = tb.read_table(spark, sf001, "feed_lines").select("line_id", F.col("text").alias("_text"))
+    rejected = ingest_jobs.reject_report(spark, sf001)
+    assert quarantine.columns == ["line_id", "file_name", "line_no", "feed", "reason", "text"]
+    assert quarantine.count() == rejected.count() > 0
+    joined = quarantine.join(lines, "line_id")
+    assert joined.count() == quarantine.count()
+    assert joined.where(~F.col("text").eqNullSafe(F.col("_text"))).count() == 0

@@ -33,7 +33,7 @@ LEAF_BYTES = 4
 #: Windows of more bytes keep their pairs in a heap.
 LONG_WINDOW = 200
 #: Entries that a worker may remember: words with their ids, and short strings and pairs of tokens.
-WORD_MEMORY, MEMORY = 700_000, 250_000
+WORD_MEMORY, MEMORY = 350_000, 120_000
 NO_RANK = 1 << 62
 
 

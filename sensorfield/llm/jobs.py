@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorfield.llm import byte_pairs
+from sensorfield.llm import byte_pairs, simhash, token_files
+from sensorfield.session import fresh_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +35,18 @@ def byte_pair_round_trip(spark: SparkSession, root: str, vocabulary_dir: str | N
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_files_read_back(spark: SparkSession, root: str, vocabulary_dir: str | None = None,
+                          end_id: int = 2) -> DataFrame:
+    """Write all documents' ids as compressed token files below the shared folder and read them back."""
+    path = fresh_path(spark, "token-files")
+    vocabulary = _vocabulary("byte_bpe_50k.json", vocabulary_dir)
+    token_files.write_token_files(_table(spark, root, "documents"), path, vocabulary, end_id)
+    return token_files.read_token_files(spark, path)
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint and component of every document: four-word shingles, at most four differing bits."""
+    found = simhash.near_copies(_table(spark, root, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

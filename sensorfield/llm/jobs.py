@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorfield.llm import byte_pairs, simhash, token_files
+from sensorfield.llm import byte_pairs, licenses, repetition, simhash, token_files
 from sensorfield.session import fresh_path
 
 
@@ -50,3 +50,14 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and component of every document: four-word shingles, at most four differing bits."""
     found = simhash.near_copies(_table(spark, root, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases, labels and a score for every document."""
+    found = licenses.scan_licenses(_table(spark, root, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether it is kept."""
+    return repetition.quality(_table(spark, root, "documents"))

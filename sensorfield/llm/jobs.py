@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorfield.llm import byte_pairs, licenses, repetition, simhash, token_files
+from sensorfield.llm import byte_pairs, licenses, packing, repetition, simhash, token_files
 from sensorfield.session import fresh_path
 
 
@@ -61,3 +61,8 @@ def license_scan(spark: SparkSession, root: str) -> DataFrame:
 def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether it is kept."""
     return repetition.quality(_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of at most 2,048 tokens."""
+    return packing.pack_documents(_table(spark, root, "documents"), _vocabulary("word_bpe_49k.json", vocabulary_dir))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorfield.llm import byte_pairs, licenses, packing, repetition, simhash, token_files
+from sensorfield.llm import byte_pairs, licenses, packing, repetition, simhash, token_files, toxicity
 from sensorfield.session import fresh_path
 
 
@@ -66,3 +66,12 @@ def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens."""
     return packing.pack_documents(_table(spark, root, "documents"), _vocabulary("word_bpe_49k.json", vocabulary_dir))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned without the third of the labels that is held out."""
+    docs = _table(spark, root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = toxicity.learn(docs, _table(spark, root, "labels").where(~held_out))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))

@@ -29,11 +29,13 @@ SAMPLE = 5000
 #: Share of the toxic texts that a term must occur in, and fewest texts.
 MIN_SHARE, MIN_TEXTS = 0.02, 3
 #: How many times likelier a term must be in toxic texts.
-MIN_RATIO = 20
+MIN_RATIO = 10
 #: Lengths of word beginnings that are counted; terms of fewer letters must be spelled right.
 STEMS, FUZZY_LETTERS = range(4, 9), 5
 #: Words on either side of a hit in which quotation marks are looked for.
 CONTEXT = 8
+#: A text with fewer hits than one in so many words holds them sparsely, as chance does in long texts.
+SPARSE = 150
 #: Evidence of one hit and of all hits is limited to so much, in natural logarithms of odds.
 MOST_EVIDENCE = 8.0
 
@@ -116,8 +118,12 @@ class TermAutomaton:
         return at_end if at_end and (best is None or not at_end[1]) else best
 
 
-def find_hits(texts: list[str], automaton: TermAutomaton) -> list[set[tuple[int, bool, bool]]]:
-    """Per text its different hits: term, misspelled, quoted. Each distinct string is looked up once."""
+#: A hit: number of the term, misspelled, quoted, sparse.
+Hit = tuple[int, bool, bool, bool]
+
+
+def find_hits(texts: list[str], automaton: TermAutomaton) -> list[set[Hit]]:
+    """Different hits of each text; misspelled ones only if it spells no term. Each distinct string is looked up once."""
     split = [text.split() for text in texts]
     known = {}
     for chunk in set().union(*split):
@@ -126,65 +132,123 @@ def find_hits(texts: list[str], automaton: TermAutomaton) -> list[set[tuple[int,
             known[chunk] = found
     out = []
     for chunks in split:
-        hits = set()
+        found = []
         if not known.keys().isdisjoint(chunks):
-            for at, chunk in enumerate(chunks):
-                for term, misspelled in known.get(chunk, ()):
-                    hits.add((term, misspelled, is_quoted(chunks, at)))
-        out.append(hits)
+            found = [(at, *hit) for at, chunk in enumerate(chunks) for hit in known.get(chunk, ())]
+            found = [hit for hit in found if not hit[2]] or found
+        sparse = len(found) * SPARSE < len(chunks)
+        out.append({(term, misspelled, is_quoted(chunks, at), sparse) for at, term, misspelled in found})
     return out
 
 
 def is_quoted(chunks: list[str], at: int) -> bool:
-    """Whether quotation marks stand on both sides of a word within its context window."""
-    before = " ".join(chunks[max(0, at - CONTEXT):at])
-    after = " ".join(chunks[at + 1:at + 1 + CONTEXT])
-    own = QUOTES.findall(chunks[at])
-    return bool((QUOTES.search(before) or own) and (QUOTES.search(after) or own)) and (len(own) != 1 or bool(
-        QUOTES.search(before) or QUOTES.search(after)))
+    """Whether quotation marks stand around a word, at the word or within its context window."""
+    around = (chunks[max(0, at - CONTEXT):at], chunks[at + 1:at + 1 + CONTEXT])
+    return len(QUOTES.findall(chunks[at])) + sum(bool(QUOTES.search(" ".join(side))) for side in around) >= 2
 
 
-def text_terms(text: str) -> set[Term]:
-    """Words of a text and their beginnings."""
+def text_terms(text: str) -> set[str]:
+    """Words of a text, and their beginnings with a star."""
     words = set(WORDS.findall(text.lower()))
-    return {Term(w, True) for w in words} | {Term(w[:n], False) for w in words for n in STEMS if len(w) >= n}
+    return words | {f"{w[:n]}*" for w in words for n in STEMS if len(w) >= n}
 
 
 @dataclass(frozen=True)
 class Model:
-    """Terms, the evidence of each hit, and the evidence of a text without hits."""
+    """Terms, the evidence of each hit, and the evidence of a text without hits, as logarithms of odds."""
 
     terms: tuple[Term, ...]
-    evidence: dict[tuple[int, bool, bool], float]
+    evidence: dict[Hit, float]
+    unseen: float
     without: float
 
-    def score(self, hits: set[tuple[int, bool, bool]]) -> float:
-        total = sum(self.evidence[hit] for hit in hits) if hits else self.without
+    def score(self, hits: set[Hit]) -> float:
+        total = sum(self.evidence.get(hit, self.unseen) for hit in hits) if hits else self.without
         return 1 / (1 + math.exp(-max(-MOST_EVIDENCE, min(MOST_EVIDENCE, total))))
 
 
-def _counted(texts: DataFrame, prepare: Callable[[], Callable[[list[str]], Iterable]], key: str) -> DataFrame:
-    """How many toxic and other texts hold each key that ``prepare``'s function gives for a text."""
+def count_texts(texts: DataFrame, keys_of: Callable[[list[str]], Iterable[Iterable[str]]], least: int = 1) -> dict[str, int]:
+    """How many texts hold each key, for keys in ``least`` texts or more."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys_of = prepare()
         for batch in batches:
             for part in slices(batch, 0):
-                counts = Counter((label, k) for label, keys in zip(part.column(1).to_pylist(), keys_of(part.column(0).to_pylist()))
-                                 for k in keys)
-                if counts:
-                    yield pa.RecordBatch.from_pylist([{"key": k, "toxic": n * label, "other": n * (1 - label)}
-                                                      for (label, k), n in counts.items()], schema=counted)
-
-    parts = {"term": [("text", pa.string()), ("whole", pa.bool_())],
-             "hit": [("term", pa.int64()), ("misspelled", pa.bool_()), ("quoted", pa.bool_())]}[key]
-    names = [name for name, _ in parts]
-    counted = pa.schema([("key", pa.struct(parts)), ("toxic", pa.int64()), ("other", pa.int64())])
-    kind = {"term": "struct<text:string,whole:boolean>", "hit": "struct<term:long,misspelled:boolean,quoted:boolean>"}[key]
-    inner = prepare
+                counts = Counter(key for keys in keys_of(part.column(0).to_pylist()) for key in keys)
+                yield pa.RecordBatch.from_arrays([pa.array([*counts], pa.string()), pa.array([*counts.values()], pa.int64())],
+                                                 names=["key", "texts"])
+
+    counts = texts.select("text").mapInArrow(run, "key string, texts long").groupBy("key").agg(F.sum("texts").alias("texts"))
+    return {row.key: row.texts for row in counts.where(F.col("texts") >= least).collect()}
+
+
+def choose_terms(toxic: dict[str, int], other: dict[str, int], toxic_texts: int, other_texts: int) -> list[Term]:
+    """Words and stems that are much likelier in toxic texts, each no longer or shorter than it needs to be."""
+    telling = {t for t, n in toxic.items() if n * other_texts >= MIN_RATIO * toxic_texts * (other.get(t, 0) + 0.5)}
+    chosen: list[Term] = []
+    for stem in sorted(t[:-1] for t in telling if t.endswith("*") and f"{t[:-2]}*" not in telling):
+        count, longer = toxic[f"{stem}*"], [t for t in telling if t.startswith(stem)]
+        words = [t for t in longer if not t.endswith("*") and toxic[t] >= 0.9 * count]
+        stems = [t[:-1] for t in longer if t.endswith("*") and toxic[t] >= 0.95 * count]
+        chosen.append(Term(min(words, key=len), True) if words else Term(max(stems, key=len), False))
+    known = tuple(t.text for t in chosen if not t.whole)
+    words = {t for t in telling if not t.endswith("*") and not t.startswith(known)}
+    words -= {t for t in words if any(t[:n] + "*" in telling for n in STEMS)}
+    return sorted({*chosen, *(Term(t, True) for t in words)}, key=lambda t: (t.text, t.whole))
+
+
+def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
+    """Model from the texts that ``labels`` marks 0 or 1.
+
+    At most ``SAMPLE`` labelled documents of each class are read, those whose ids have the smallest
+    hashes, so the driver gets the same bounded counts whatever the size of the corpus. Both classes
+    count as equally likely. Without texts of both classes every text scores near 0.
+    """
+    known = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+    drawn = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE) for label in (0, 1)]
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    sample = cut_lineage(texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "id").select("text", "label"),
+                         docs.sparkSession, "labelled-texts")
+    other, toxic = (sample.where(F.col("label") == label) for label in (0, 1))
+    other_texts, toxic_texts = other.count(), toxic.count()
+    if not other_texts or not toxic_texts:
+        return Model((), {}, 0.0, -MOST_EVIDENCE)
+    in_toxic = count_texts(toxic, lambda own: map(text_terms, own), max(MIN_TEXTS, math.ceil(MIN_SHARE * toxic_texts)))
+    candidates = frozenset(in_toxic)
+    in_other = count_texts(other, lambda own: (text_terms(text) & candidates for text in own))
+    terms = tuple(choose_terms(in_toxic, in_other, toxic_texts, other_texts))
+
+    def hit_keys(own: list[str]) -> Iterator[list[str]]:
+        return ([" ".join(str(int(x)) for x in hit) for hit in hits] or ["none"]
+                for hits in find_hits(own, TermAutomaton(terms)))
+
+    hits_toxic, hits_other = count_texts(toxic, hit_keys), count_texts(other, hit_keys)
+
+    few = 0.5 / min(toxic_texts, other_texts)
+
+    def evidence(key: str) -> float:
+        """A form that no labelled text holds is five times likelier in toxic texts."""
+        return math.log((hits_toxic.get(key, 0) / toxic_texts + few) / (hits_other.get(key, 0) / other_texts + few / 5))
+
+    keys = {key: tuple(map(int, key.split())) for key in {*hits_toxic, *hits_other} - {"none"}}
+    return Model(terms, {(t, *map(bool, rest)): evidence(key) for key, (t, *rest) in keys.items()},
+                 evidence("unseen"), min(0.0, evidence("none")))
+
+
+def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: its id and ``score`` (0 to 1) over its whole text.
+
+    Null and empty texts score like any text without hits. Repeated rows stay; a null id is kept.
+    """
+    def prepare():
+        automaton = TermAutomaton(model.terms)
+        return lambda texts: [[*map(model.score, find_hits(texts, automaton))]]
+
+    return measure_texts(docs, id_col, text_col, StructType([StructField("score", DoubleType())]), prepare)
+
 
+def keep_civil(docs: DataFrame, model: Model, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs`` that score below the threshold, unchanged."""
     def prepare():
-        keys_of = inner()
-        return lambda texts: ([] if keys is None else [FrozenRow(names, k) for k in keys] for keys in keys_of(texts))
+        automaton = TermAutomaton(model.terms)
+        return lambda texts: [model.score(hits) < threshold for hits in find_hits(texts, automaton)]
 
-    return texts.mapInArrow(run, f"key {kind}, toxic long, other long").groupBy("key").agg(
-        F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    return keep_texts(docs, text_col, prepare)

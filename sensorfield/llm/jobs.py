@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorfield.llm import byte_pairs, licenses, packing, repetition, simhash, token_files, toxicity
+from sensorfield.llm import byte_pairs, chat, licenses, packing, repetition, simhash, token_files, toxicity, vector_search
 from sensorfield.session import fresh_path
 
 
@@ -75,3 +75,28 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.learn(docs, _table(spark, root, "labels").where(~held_out))
     return toxicity.score_texts(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format conversations stored as rows by turn, read them back, and digest turns and learned texts.
+
+    Each row answers the one before it in its conversation; rows of one turn follow by role and text.
+    """
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy("turn", "role", "text"))
+    messages = conversations.select(
+        F.col("conv_id").alias("tree_id"), place.alias("message_id"), (place - 1).alias("parent_id"), "role", "text",
+        F.lit(0.0).alias("score"))
+    formatted = chat.format_conversations(messages)
+    read = formatted.select(
+        F.col("tree_id").alias("conv_id"), chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.read_learned(F.col("formatted"), F.col("loss_spans")).alias("learned"), F.length("formatted").alias("size"))
+    text = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(text, 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
+        F.col("size").cast("long").alias("formatted_chars"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches among all embeddings for each one whose id is divisible by 100."""
+    return vector_search.search(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)

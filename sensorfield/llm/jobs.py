@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorfield.llm import byte_pairs, chat, licenses, packing, repetition, simhash, token_files, toxicity, vector_search
+from sensorfield.llm import byte_pairs, chat, licenses, packing, repeats, repetition, simhash, token_files, toxicity, vector_search
 from sensorfield.session import fresh_path
 
 
@@ -20,14 +20,15 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def _vocabulary(name: str, folder: str | None) -> str:
+def vocabulary(name: str, folder: str | None = None) -> str:
+    """Content of a public vocabulary file."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
 def byte_pair_round_trip(spark: SparkSession, root: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Encode every text with the multilingual byte-level vocabulary, decode it, and digest both."""
-    ranks = byte_pairs.parse_ranks(_vocabulary("byte_bpe_multi_50k.tiktoken", vocabulary_dir))
+    ranks = byte_pairs.parse_ranks(vocabulary("byte_bpe_multi_50k.tiktoken", vocabulary_dir))
     encoded = byte_pairs.encode_texts(_table(spark, root, "documents"), ranks)
     return byte_pairs.decode_ids(encoded, ranks).select(
         "doc_id",
@@ -41,8 +42,8 @@ def token_files_read_back(spark: SparkSession, root: str, vocabulary_dir: str |
                           end_id: int = 2) -> DataFrame:
     """Write all documents' ids as compressed token files below the shared folder and read them back."""
     path = fresh_path(spark, "token-files")
-    vocabulary = _vocabulary("byte_bpe_50k.json", vocabulary_dir)
-    token_files.write_token_files(_table(spark, root, "documents"), path, vocabulary, end_id)
+    words = vocabulary("byte_bpe_50k.json", vocabulary_dir)
+    token_files.write_token_files(_table(spark, root, "documents"), path, words, end_id)
     return token_files.read_token_files(spark, path)
 
 
@@ -65,16 +66,24 @@ def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens."""
-    return packing.pack_documents(_table(spark, root, "documents"), _vocabulary("word_bpe_49k.json", vocabulary_dir))
+    return packing.pack_documents(_table(spark, root, "documents"), vocabulary("word_bpe_49k.json", vocabulary_dir))
+
+
+def is_held_out() -> Column:
+    """A third of the documents, by a checksum of their ids, whose labels measure accuracy and teach nothing."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, root: str) -> toxicity.Model:
+    """Model from the stored labels of ``docs``, without those that are held out."""
+    return toxicity.learn(docs, _table(spark, root, "labels").where(~is_held_out()))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Toxicity of every document, learned without the third of the labels that is held out."""
+    """Toxicity of every document."""
     docs = _table(spark, root, "documents")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    model = toxicity.learn(docs, _table(spark, root, "labels").where(~held_out))
-    return toxicity.score_texts(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+    return toxicity.score_texts(docs, toxicity_model(spark, docs, root)).select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
@@ -100,3 +109,9 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches among all embeddings for each one whose id is divisible by 100."""
     return vector_search.search(_table(spark, root, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document without passages of 50 words that an earlier document holds too."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs, tidy=True).select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

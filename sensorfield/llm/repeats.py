@@ -30,6 +30,8 @@ ANCHOR, STEP = 8, 10
 MANY = 50_000
 #: Bundles of small subtrees that are built at once.
 RUN = 10_000
+#: Windows whose anchors are found at once; each takes the room of all its stretches.
+VIEWS = 50_000
 NO_ID = 2**63 - 1
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,7 +60,8 @@ def find_anchors(symbols: np.ndarray, sizes: np.ndarray, window: int) -> tuple[n
     hashes = run_hashes(symbols, ANCHOR)
     if len(symbols) < window:
         return (np.zeros(0, np.int64),) * 4
-    place = sliding_window_view(hashes, window - ANCHOR + 1).argmin(axis=1) + np.arange(len(symbols) - window + 1)
+    views = sliding_window_view(hashes, window - ANCHOR + 1)
+    place = np.concatenate([views[at:at + VIEWS].argmin(axis=1) for at in range(0, len(views), VIEWS)]) + np.arange(len(views))
     text = np.repeat(np.arange(len(sizes)), sizes)[:len(place)]
     starts = np.flatnonzero(np.arange(len(place)) + window <= ends[text])
     if not len(starts):

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 #: Texts handed to one call of a per-document function hold about this many bytes at most, unless a
 #: single text is longer.
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

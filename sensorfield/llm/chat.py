@@ -47,9 +47,9 @@ def _paths(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         jumps.append(opened.select("tree", "node", "above"))
         higher = reach.select("tree", F.col("node").alias("above"), F.col("above").alias("next"),
                               F.col("depth").alias("more"), F.col("score").alias("more_score"))
-        reach = reach.join(higher, ["tree", "above"], "left").select(
-            "tree", "node", F.col("next").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))
+        reach = reach.where(F.col("above").isNull()).unionByName(opened.join(higher, ["tree", "above"]).select(
+            "tree", "node", F.col("next").alias("above"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("score") + F.col("more_score")).alias("score")))
 
 
 def format_conversations(messages: DataFrame, branches: int = 1, learned_role: str = "assistant") -> DataFrame:
@@ -74,9 +74,10 @@ def format_conversations(messages: DataFrame, branches: int = 1, learned_role: s
     rank = Window.partitionBy("tree").orderBy(F.desc(F.col("score") / F.col("depth")), F.desc("depth"), "node")
     chosen = paths.join(answered, ["tree", "node"], "left_anti").withColumn("branch", F.row_number().over(rank)).where(
         F.col("branch") <= branches).select("tree", "branch", "node")
+    chosen = cut_lineage(chosen, messages.sparkSession, "branch-ends")
     for jump in jumps:
-        chosen = chosen.join(jump, ["tree", "node"], "left").select(
-            "tree", "branch", F.explode(F.array_compact(F.array("node", "above"))).alias("node"))
+        higher = chosen.join(jump, ["tree", "node"]).select("tree", "branch", F.col("above").alias("node"))
+        chosen = chosen.unionByName(cut_lineage(higher, messages.sparkSession, "branch-messages"))
     turn = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))
     turns = chosen.join(nodes, ["tree", "node"]).join(paths.select("tree", "node", "depth"), ["tree", "node"]).select(
         "tree", "branch", "depth", "role", turn.alias("head"), escape(F.col("text")).alias("body"))

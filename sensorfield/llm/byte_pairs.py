@@ -165,10 +165,10 @@ class BytePairs:
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text",
-                 pattern: str = PATTERN) -> DataFrame:
+                 pattern: str = PATTERN, decode: bool = False) -> DataFrame:
     """Token ids of every whole text: the id column and ``ids array<int>``.
 
-    Null and empty texts give an empty array; repeated rows stay; a null id is kept.
+    With ``decode`` the same task turns the ids back into bytes, in the further column ``decoded``. Null and empty texts give an empty array; repeated rows stay; a null id is kept.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -178,11 +178,15 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id
         def encode(texts: list[str]) -> list[pa.Array]:
             ids = [encoder.encode_text(text) for text in texts]
             ends = np.cumsum([0, *(len(packed) // 4 for packed in ids)], dtype=np.int32)
-            return [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))]
+            columns = [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), np.int32))]
+            if decode:
+                columns.append(pa.array([join_bytes(array("i", packed), encoder.tokens) for packed in ids], pa.binary()))
+            return columns
 
         return encode
 
-    schema = StructType([StructField("ids", ArrayType(IntegerType(), True))])
+    schema = StructType([StructField("ids", ArrayType(IntegerType(), True)),
+                         *([StructField("decoded", BinaryType())] if decode else [])])
     return measure_texts(docs, id_col, text_col, schema, prepare)
 
 

@@ -29,8 +29,8 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 def byte_pair_round_trip(spark: SparkSession, root: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Encode every text with the multilingual byte-level vocabulary, decode it, and digest both."""
     ranks = byte_pairs.parse_ranks(vocabulary("byte_bpe_multi_50k.tiktoken", vocabulary_dir))
-    encoded = byte_pairs.encode_texts(_table(spark, root, "documents"), ranks)
-    return byte_pairs.decode_ids(encoded, ranks).select(
+    encoded = byte_pairs.encode_texts(_table(spark, root, "documents"), ranks, decode=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

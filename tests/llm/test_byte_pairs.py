@@ -49,4 +49,5 @@ def test_rows_round_trip(spark, ranks, library):
     assert len(out) == len(rows)
     expected = sorted((str(i), library.encode_ordinary(t or ""), (t or "").encode()) for i, t, _ in rows)
     assert sorted((str(r.doc_id), r.ids, bytes(r.decoded)) for r in out) == expected
+    assert sorted((str(r.doc_id), r.ids, bytes(r.decoded)) for r in encode_texts(docs, ranks, decode=True).collect()) == expected
     assert encode_texts(docs.limit(0), ranks).count() == 0

@@ -80,6 +80,11 @@ def integral_or_null(value: Column) -> Column:
     return F.when(ok, value.cast("long"))
 
 
+def whole_number_or_null(text: Column) -> Column:
+    """The bigint written by plain digits, exact where a double would round it, else null."""
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text).try_cast("bigint")
+
+
 def parse_number(text: Column) -> Column:
     """A finite double from decimal text, else null (``nan``, ``inf``, ``1d``, ``NA``, empty).
 
@@ -92,7 +97,7 @@ def parse_number(text: Column) -> Column:
 
 def parse_id(text: Column) -> Column:
     """A bigint from decimal text with an integral value (``7``, ``7.0``), else null."""
-    return integral_or_null(parse_number(text))
+    return F.coalesce(whole_number_or_null(text), integral_or_null(parse_number(text)))
 
 
 def parse_time(text: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorfield import config
+from sensorfield.functions.time import bin_start
 from sensorfield.functions.values import user_or_null
 from sensorfield.operators.pieces import ordered_array, running_rank, with_previous
 
@@ -33,6 +34,15 @@ def trajectory_paths(vertices: DataFrame, piece: timedelta = config.SERIES_PIECE
     return paths.select("sensor_id", F.size("path").cast("long").alias("n_vertices"), "path")
 
 
+def trajectory_pieces(vertices: DataFrame, piece: timedelta = config.SERIES_PIECE) -> DataFrame:
+    """One row per sensor and epoch-aligned time piece that holds a vertex: ``sensor_id, piece_start,
+    n_vertices, path``. A sensor's pieces joined in time order are its ``trajectory_paths``."""
+    item = F.struct("ts", "seq", "lon", "lat")
+    pieces = vertices.groupBy("sensor_id", bin_start("ts", piece).alias("piece_start")).agg(
+        F.array_sort(F.collect_list(item)).alias("path"))
+    return pieces.select("sensor_id", "piece_start", F.size("path").cast("long").alias("n_vertices"), "path")
+
+
 LABEL_DASH = " — "
 
 

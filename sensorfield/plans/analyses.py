@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorfield import config
@@ -51,6 +51,25 @@ def mobile_drift(mobile: DataFrame, width: timedelta = config.MOBILE_DRIFT_BIN,
     return bl.cusum(with_base).select("seq", "sensor_id", "ts", "cpm", "baseline", "cusum")
 
 
+def drift_pieces(mobile: DataFrame, width: timedelta = config.MOBILE_DRIFT_BIN,
+                 cutoff: datetime = config.MOBILE_CUTOFF,
+                 fallback: float = config.MOBILE_FALLBACK) -> DataFrame:
+    """Per sensor and day the totals of ``mobile_drift``: ``sensor_id, day, n, cpm_sum, baseline,
+    last_ts, last_seq, cusum``, the drift at the day's last thinned row.
+
+    Rows are summed per day before the running sum, whose window holds one row per day.
+    """
+    thinned = ser.thin_minmax(mobile.select("seq", "sensor_id", "ts", "cpm"), width)
+    rows = bl.with_mobile_baseline(thinned, mobile, cutoff, fallback)
+    days = rows.groupBy("sensor_id", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("cpm").alias("cpm_sum"), F.first("baseline").alias("baseline"),
+        F.max(F.struct("ts", "seq")).alias("_last"), F.sum(F.col("cpm") - F.col("baseline")).alias("_drift"))
+    so_far = Window.partitionBy("sensor_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "sensor_id", "day", "n", "cpm_sum", "baseline", F.col("_last.ts").alias("last_ts"),
+        F.col("_last.seq").alias("last_seq"), F.sum("_drift").over(so_far).alias("cusum"))
+
+
 def cohort_timelines(mobile: DataFrame, groups: DataFrame,
                      width: timedelta = config.MOBILE_TIMELINE_BIN) -> DataFrame:
     """Thinned, log-safe timelines of each watch group's members, one copy per group:

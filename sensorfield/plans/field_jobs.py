@@ -1,4 +1,8 @@
-"""Field jobs over stored tables: each takes ``(spark, root)`` and returns its result table."""
+"""Field jobs over stored tables: each takes ``(spark, root)`` and returns its result table.
+
+The point table, the field series, the peak and the end state are stored in a new folder below the
+session's shared folder, and the stored copy is returned.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +15,7 @@ from sensorfield import config
 from sensorfield.operators import field as fo
 from sensorfield.operators import series as ser
 from sensorfield.plans import fields
+from sensorfield.session import cut_lineage
 from sensorfield.sources import tables as tb
 
 # The single trailing window of the one-window views, and the snapshot time and scale.
@@ -29,7 +34,7 @@ def observation_value(spark: SparkSession, root: str) -> DataFrame:
 
 
 def observation_points(spark: SparkSession, root: str) -> DataFrame:
-    return _points(spark, root)
+    return cut_lineage(_points(spark, root), spark, "observation-points")
 
 
 def assign_frames(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +65,7 @@ def field_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def field_series(spark: SparkSession, root: str) -> DataFrame:
-    return fields.field_series(spark, _points(spark, root))
+    return cut_lineage(fields.field_series(spark, _points(spark, root)), spark, "field-series")
 
 
 def field_bounded(spark: SparkSession, root: str) -> DataFrame:
@@ -70,11 +75,11 @@ def field_bounded(spark: SparkSession, root: str) -> DataFrame:
 
 
 def field_peak(spark: SparkSession, root: str) -> DataFrame:
-    return fields.field_peak(spark, _points(spark, root))
+    return cut_lineage(fields.field_peak(spark, _points(spark, root)), spark, "field-peak")
 
 
 def field_end_state(spark: SparkSession, root: str) -> DataFrame:
-    return fields.field_end_state(spark, _points(spark, root))
+    return cut_lineage(fields.field_end_state(spark, _points(spark, root)), spark, "field-end-state")
 
 
 def field_max(spark: SparkSession, root: str) -> DataFrame:

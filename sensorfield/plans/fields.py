@@ -2,7 +2,8 @@
 
 Everything is one lazy plan per result: frames come from arithmetic on the point times, fields
 from radius expansion and a map-side combined aggregate, scales from a distributed quantile
-joined back as a one-row-per-mode table. No loop over frames runs on the driver.
+joined back as a one-row-per-mode table. No loop over frames runs on the driver. Where a field
+feeds both its scale and the result, it is stored once in the shared folder, so the kernel runs once.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from sensorfield.operators import baselines as bl
 from sensorfield.operators import field as fo
 from sensorfield.operators import series as ser
 from sensorfield.operators.joins import attach_location
+from sensorfield.session import cut_lineage
 
 POINT_COLUMNS = ("source", "mode", "seq", "ts", "sensor_id", "lon", "lat", "cpm", "baseline",
                  "obs_weight", "value")
@@ -122,7 +124,8 @@ def field_series(spark: SparkSession, points: DataFrame, modes: Sequence[str] =
 
     Pass ``field`` (from ``field_frames``) to reuse a stored unclipped field.
     """
-    field = field if field is not None else field_frames(points, modes, frames, kernel=kernel)
+    if field is None:
+        field = cut_lineage(field_frames(points, modes, frames, kernel=kernel), spark, "field-frames")
     scale = fo.field_scale(spark, field, q, {m: config.SCALE_FLOOR[m] for m in modes})
     return clip_to_scale(field, scale).select(*SERIES_COLUMNS)
 
@@ -153,7 +156,7 @@ def field_end_state(spark: SparkSession, points: DataFrame, mode: str = "excess"
                     end: datetime = config.STUDY_END, window: timedelta = config.END_STATE_WINDOW,
                     q: float = config.SERIES_QUANTILE) -> DataFrame:
     """The field over the last hours of the study period, clipped to its own scale."""
-    field = field_window(points, mode, end, window)
+    field = cut_lineage(field_window(points, mode, end, window), spark, "field-window")
     scale = fo.field_scale(spark, field, q, {mode: config.SCALE_FLOOR[mode]})
     return clip_to_scale(field, scale).select("ix", "iy", "lon", "lat", "z", "zmax", "z_clipped")
 
@@ -184,7 +187,8 @@ def field_series_dense(spark: SparkSession, points: DataFrame, mode: str = "exce
     parameters, not the data) and left-joined to the sparse field on ``(frame, ix, iy)``.
     """
     grid = fo.Grid.over()
-    field = field if field is not None else field_frames(points, [mode], frames)
+    if field is None:
+        field = cut_lineage(field_frames(points, [mode], frames), spark, "field-frames")
     field = field.where(F.col("mode") == mode)
     scale = fo.field_scale(spark, field, q, {mode: config.SCALE_FLOOR[mode]})
     n = grid.size

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorfield import config
 from sensorfield.plans import analyses, fields
-from sensorfield.session import shared_dir
+from sensorfield.session import fresh_path
 from sensorfield.sources import tables as tb
 
 TITLES = {
@@ -28,12 +28,13 @@ def write_results(spark: SparkSession, mobile: DataFrame, static: DataFrame, sit
     """Store the ten result tables below ``out_dir`` and return the stored manifest
     (``name, title, path, rows``).
 
-    Every table is written in overwrite mode, so a rerun replaces earlier or partial results. The
+    ``out_dir`` must be new. The manifest is written last, so a folder without one is a run that was
+    stopped; a rerun goes to another folder and its manifest takes the earlier one's place. The
     unclipped field of all frames is stored once and feeds the series, its scales and the peak.
     """
     points = fields.observation_points(mobile, static, sites)
     field_path = f"{out_dir}/_field_frames"
-    fields.field_frames(points, config.MODES).write.mode("overwrite").parquet(field_path)
+    fields.field_frames(points, config.MODES).write.parquet(field_path)
     field = spark.read.parquet(field_path)
     jobs = {
         "static_timeline": lambda: analyses.static_timeline(static),
@@ -50,17 +51,17 @@ def write_results(spark: SparkSession, mobile: DataFrame, static: DataFrame, sit
     entries = []
     for name, build in jobs.items():
         path = f"{out_dir}/{name}"
-        build().write.mode("overwrite").parquet(path)
+        build().write.parquet(path)
         entries.append((name, TITLES[name], path, spark.read.parquet(path).count()))
     manifest = spark.createDataFrame(entries, "name string, title string, path string, rows bigint")
-    manifest.write.mode("overwrite").parquet(f"{out_dir}/manifest")
+    manifest.write.parquet(f"{out_dir}/manifest")
     return spark.read.parquet(f"{out_dir}/manifest")
 
 
 def write_results_job(spark: SparkSession, root: str) -> DataFrame:
-    """``write_results`` over the stored tables in ``root``, into ``<shared folder>/results``."""
+    """``write_results`` over the stored tables in ``root``, into a new folder below the shared one."""
     return write_results(
         spark, tb.mobile_readings(spark, root), tb.static_readings(spark, root), tb.sensor_sites(spark, root),
-        tb.landmarks(spark, root), tb.sensor_groups(spark, root), f"{shared_dir(spark)}/results")
+        tb.landmarks(spark, root), tb.sensor_groups(spark, root), fresh_path(spark, "results"))
 
 

@@ -2,7 +2,8 @@
 
 ``root`` is a folder holding ``<table>.parquet`` for ``mobile_readings``, ``static_readings``,
 ``sensor_sites``, ``landmarks`` and ``sensor_groups``. Parameters are the study defaults in
-``sensorfield.config``; the operators underneath take them as arguments.
+``sensorfield.config``; the operators underneath take them as arguments. The whole analyses store
+their table in a new folder below the session's shared folder and return the stored copy.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from sensorfield.operators import series as ser
 from sensorfield.operators import stats, tracks
 from sensorfield.operators.joins import attach_location as join_location
 from sensorfield.plans import analyses
+from sensorfield.session import cut_lineage
 from sensorfield.sources import tables as tb
 
 # End of the trailing window shown by the time-slice view.
@@ -137,32 +139,44 @@ def sensor_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def static_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.static_timeline(tb.static_readings(spark, root))
+    found = analyses.static_timeline(tb.static_readings(spark, root))
+    return cut_lineage(found, spark, "static-timeline")
 
 
 def mobile_timeline(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.mobile_timeline(tb.mobile_readings(spark, root))
+    found = analyses.mobile_timeline(tb.mobile_readings(spark, root))
+    return cut_lineage(found, spark, "mobile-timeline")
 
 
 def mobile_drift(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.mobile_drift(tb.mobile_readings(spark, root))
+    found = analyses.mobile_drift(tb.mobile_readings(spark, root))
+    return cut_lineage(found, spark, "mobile-drift")
 
 
 def cohort_timelines(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.cohort_timelines(tb.mobile_readings(spark, root), tb.sensor_groups(spark, root))
+    found = analyses.cohort_timelines(tb.mobile_readings(spark, root), tb.sensor_groups(spark, root))
+    return cut_lineage(found, spark, "cohort-timelines")
+
+
+def drift_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Daily totals and closing drift of each mobile sensor, to draw or resume drift without its rows."""
+    return cut_lineage(analyses.drift_pieces(tb.mobile_readings(spark, root)), spark, "drift-pieces")
 
 
 def static_drift(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.static_drift(tb.static_readings(spark, root))
+    found = analyses.static_drift(tb.static_readings(spark, root))
+    return cut_lineage(found, spark, "static-drift")
 
 
 def static_bands(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.static_bands(tb.static_readings(spark, root))
+    found = analyses.static_bands(tb.static_readings(spark, root))
+    return cut_lineage(found, spark, "static-bands")
 
 
 def map_features(spark: SparkSession, root: str) -> DataFrame:
-    return analyses.map_features(
+    found = analyses.map_features(
         tb.mobile_readings(spark, root), tb.sensor_sites(spark, root), tb.landmarks(spark, root))
+    return cut_lineage(found, spark, "map-features")
 
 
 def trajectory_paths(spark: SparkSession, root: str) -> DataFrame:
@@ -171,6 +185,12 @@ def trajectory_paths(spark: SparkSession, root: str) -> DataFrame:
     return tracks.trajectory_paths(tracks.thin_trajectory(mobile))
 
 
+def trajectory_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Each mobile sensor's path as one vertex list per ten minutes, for paths too long for one row."""
+    mobile = tb.mobile_readings(spark, root).select("seq", "sensor_id", "ts", "lon", "lat")
+    return tracks.trajectory_pieces(tracks.thin_trajectory(mobile))
+
+
 def attach_location(spark: SparkSession, root: str) -> DataFrame:
     """Clean static readings with each clean site of their counter."""
     static = tb.static_readings(spark, root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -31,8 +32,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder below the shared folder that every run of job ``name`` over ``source`` uses."""
+    return f"{shared_dir(spark)}/{name}-{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def cut_lineage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` to a new folder below the shared folder and continue from the stored copy."""
     path = fresh_path(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.parquet(path)

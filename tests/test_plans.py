@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from sensorfield.plans import field_jobs, ingest_jobs, series_jobs
+from sensorfield.plans import field_jobs, fields, ingest_jobs, series_jobs
 from sensorfield.plans.ingest import ingest, read_stored
 from sensorfield.session import fresh_path
 from sensorfield.sources import tables as tb
@@ -16,6 +16,13 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture(autouse=True)
+def unstored(monkeypatch):
+    """Jobs return the plan that computes their table, not that of reading the stored copy."""
+    for jobs in (series_jobs, field_jobs, fields):
+        monkeypatch.setattr(jobs, "cut_lineage", lambda df, spark, name: df)
+
+
 @pytest.mark.parametrize("name", ["mobile_drift", "cusum_per_sensor", "thin_trajectory", "order_series",
                                   "static_drift", "map_features", "trajectory_paths", "static_bands"])
 def test_series_plans_stay_in_the_jvm(spark, sf001, name):
@@ -48,7 +55,7 @@ def test_bounded_field_has_no_python(spark, sf001):
 
 
 def test_ingestion_reads_only_needed_columns(spark, sf001):
-    text = plan(ingest_jobs.load_mobile_readings(spark, sf001))
+    text = plan(ingest_jobs.limit_rows(spark, sf001))
     assert "FlatMapGroupsInPandas" not in text
     assert "ReadSchema: struct<line_id:bigint,feed:string,file_name:string,line_no:int,text:string>" in text
 

@@ -28,6 +28,8 @@ WINDOW = 50
 ANCHOR, STEP = 8, 10
 #: An anchor with more suffix bundles grows to the whole window.
 MANY = 50_000
+#: Parts, at most 64, into which an anchor's places are dealt, so that a common anchor is no single task's work.
+PARTS = 32
 #: Bundles of small subtrees that are built at once.
 RUN = 10_000
 #: Windows whose anchors are found at once; each takes the room of all its stretches.
@@ -120,9 +122,14 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
     found = cut_lineage(keyed.mapInArrow(anchors, "id long, mark long, anchors array<struct<anchor:long,low:int,windows:int>>"), spark, "anchors")
     originals = found.groupBy("mark").agg(F.min("id").alias("original"))
     marked = found.join(originals, "mark")
-    places = marked.where(F.col("id") == F.col("original")).select("id", "mark", F.inline("anchors"))
-    shared = places.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("held")).where("least < most")
-    wanted = places.join(shared, "anchor").groupBy("id", "mark").agg(F.collect_list(
+    places = marked.where(F.col("id") == F.col("original")).select(
+        "id", "mark", F.pmod("mark", F.lit(PARTS)).cast("int").alias("part"), F.inline("anchors"))
+    shared = places.groupBy("anchor").agg(
+        F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("held"),
+        F.expr("bit_or(shiftleft(1L, part))").alias("parts")).where("least < most")
+    every = F.sequence(F.lit(0), F.lit(PARTS - 1))
+    told = shared.select("anchor", "held", F.explode(F.filter(every, lambda part: F.getbit("parts", part) == 1)).alias("part"))
+    wanted = places.join(told, ["anchor", "part"]).groupBy("id", "mark").agg(F.collect_list(
         F.struct("anchor", "low", "windows", (F.col("held") > MANY).alias("grown"))).alias("anchors"))
 
     def bundles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date, datetime, time
 from pathlib import Path
 
 import duckdb
@@ -39,6 +40,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
+    if type(v) is date:  # DuckDB hands dates to pandas as midnights
+        return datetime.combine(v, time())
     if hasattr(v, "item"):
         return v.item()
     return v

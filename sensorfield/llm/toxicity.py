@@ -26,8 +26,8 @@ from sensorfield.session import cut_lineage
 THRESHOLD = 0.7
 #: Labelled texts of each class that the lexicon is learned from, at most.
 SAMPLE = 5000
-#: Share of the toxic texts that a term must occur in, and fewest texts.
-MIN_SHARE, MIN_TEXTS = 0.02, 3
+#: Fewest toxic texts that a term must occur in.
+MIN_TEXTS = 3
 #: How many times likelier a term must be in toxic texts.
 MIN_RATIO = 10
 #: Lengths of word beginnings that are counted; terms of fewer letters must be spelled right.
@@ -153,6 +153,19 @@ def text_terms(text: str) -> set[str]:
     return words | {f"{w[:n]}*" for w in words for n in STEMS if len(w) >= n}
 
 
+def surroundings(text: str, terms: frozenset[str]) -> list[str]:
+    """Each of the terms that a text holds, with the two words before and after it; of several places the first in order."""
+    words = WORDS.findall(text.lower())
+    held = {word: found for word in set(words) if (found := text_terms(word) & terms)}
+    least: dict[str, str] = {}
+    for at, word in enumerate(words):
+        if word in held:
+            around = " ".join(words[max(0, at - 2):at] + words[at + 1:at + 3])
+            for term in held[word]:
+                least[term] = min(around, least.get(term, around))
+    return [f"{term} {around}" for term, around in least.items()]
+
+
 @dataclass(frozen=True)
 class Model:
     """Terms, the evidence of each hit, and the evidence of a text without hits, as logarithms of odds."""
@@ -180,9 +193,34 @@ def count_texts(texts: DataFrame, keys_of: Callable[[list[str]], Iterable[Iterab
     return {row.key: row.texts for row in counts.where(F.col("texts") >= least).collect()}
 
 
+def chance(toxic: int, other: int, share: float) -> float:
+    """How likely at least ``toxic`` of a term's texts are toxic if each is with probability ``share``."""
+    texts = toxic + other
+    term = total = math.exp(math.lgamma(texts + 1) - math.lgamma(toxic + 1) - math.lgamma(other + 1)
+                            + toxic * math.log(share) + other * math.log1p(-share))
+    for n in range(toxic, texts):
+        term *= (texts - n) / (n + 1) * share / (1 - share)
+        total += term
+    return total
+
+
+def telling_terms(toxic: dict[str, int], other: dict[str, int], toxic_texts: int, other_texts: int) -> set[str]:
+    """Terms that are much likelier in toxic texts, by evidence that chance gives to about one term at most.
+
+    How many texts that takes depends on the number of terms compared, not on how many toxic texts
+    there are, so insults of a rare language count like others. Terms in so few texts that no
+    outcome could tell are not among those compared.
+    """
+    share = toxic_texts / (toxic_texts + other_texts)
+    texts = sorted((n + other.get(t, 0) for t, n in toxic.items()), reverse=True)
+    compared = sum(share ** n * place <= 1 for place, n in enumerate(texts, 1))
+    likelier = {t for t, n in toxic.items() if n * other_texts >= MIN_RATIO * toxic_texts * (other.get(t, 0) + 0.5)}
+    return {t for t in likelier if chance(toxic[t], other.get(t, 0), share) * compared <= 1}
+
+
 def choose_terms(toxic: dict[str, int], other: dict[str, int], toxic_texts: int, other_texts: int) -> list[Term]:
     """Words and stems that are much likelier in toxic texts, each no longer or shorter than it needs to be."""
-    telling = {t for t, n in toxic.items() if n * other_texts >= MIN_RATIO * toxic_texts * (other.get(t, 0) + 0.5)}
+    telling = telling_terms(toxic, other, toxic_texts, other_texts)
     chosen: list[Term] = []
     for stem in sorted(t[:-1] for t in telling if t.endswith("*") and f"{t[:-2]}*" not in telling):
         count, longer = toxic[f"{stem}*"], [t for t in telling if t.startswith(stem)]
@@ -200,7 +238,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     At most ``SAMPLE`` labelled documents of each class are read, those whose ids have the smallest
     hashes, so the driver gets the same bounded counts whatever the size of the corpus. Both classes
-    count as equally likely. Without texts of both classes every text scores near 0.
+    count as equally likely. Toxic texts in which a term stands between the same words, as in copies
+    and shared passages, count as one for it. Without texts of both classes every text scores near 0.
     """
     known = labels.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     drawn = [known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(SAMPLE) for label in (0, 1)]
@@ -211,9 +250,12 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     other_texts, toxic_texts = other.count(), toxic.count()
     if not other_texts or not toxic_texts:
         return Model((), {}, 0.0, -MOST_EVIDENCE)
-    in_toxic = count_texts(toxic, lambda own: map(text_terms, own), max(MIN_TEXTS, math.ceil(MIN_SHARE * toxic_texts)))
+    in_toxic = count_texts(toxic, lambda own: map(text_terms, own), MIN_TEXTS)
     candidates = frozenset(in_toxic)
     in_other = count_texts(other, lambda own: (text_terms(text) & candidates for text in own))
+    telling = frozenset(telling_terms(in_toxic, in_other, toxic_texts, other_texts))
+    places = count_texts(toxic, lambda own: (surroundings(text, telling) for text in own))
+    in_toxic |= Counter(place.split(" ", 1)[0] for place in places)
     terms = tuple(choose_terms(in_toxic, in_other, toxic_texts, other_texts))
 
     def hit_keys(own: list[str]) -> Iterator[list[str]]:

@@ -58,6 +58,20 @@ def test_learned_model_scores_rows(spark):
     assert score_texts(docs.limit(0), model).count() == 0
 
 
+def test_rare_terms_are_learned_and_copied_words_are_not(spark):
+    rng = random.Random(3)
+    rows = []
+    for i in range(2000):
+        words = [f"w{rng.randrange(300)}" for _ in range(20)]
+        if i % 2:
+            # Made-up toxic words: a common one, and one in 15 of 1,000 toxic texts.
+            words[10] = "grolfen" if i < 30 else "frobnik"
+        rows.append((i, " ".join(words), i % 2))
+    rows += [(i, "one passage with a blimpet in many copies frobnik", 1) for i in range(2000, 2015)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert {t.text for t in learn(table.drop("toxic"), table.drop("text")).terms} == {"frobnik", "grolfen"}
+
+
 def test_held_out_accuracy(spark, data_root):
     root = str(data_root / "sf0.1")
     found = toxicity_scores(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id").where("held_out and toxic is not null")

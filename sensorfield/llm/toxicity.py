@@ -50,9 +50,13 @@ class Term:
 
 
 class TermAutomaton:
-    """Finds the term that a word spells, or misspells by one letter. States are sets of trie places and errors."""
+    """Finds the term that a word spells, or misspells by one letter. States are sets of trie places and errors.
 
-    def __init__(self, terms: Iterable[Term]):
+    ``ordinary`` words are close to a term but words of their own, so they are no misspellings.
+    """
+
+    def __init__(self, terms: Iterable[Term], ordinary: frozenset[str] = frozenset()):
+        self.ordinary = ordinary
         self.children: list[dict[str, int]] = [{}]
         self.ends: list[tuple[int, Term] | None] = [None]
         for number, term in enumerate(terms):
@@ -122,22 +126,26 @@ class TermAutomaton:
 Hit = tuple[int, bool, bool, bool]
 
 
-def find_hits(texts: list[str], automaton: TermAutomaton) -> list[set[Hit]]:
-    """Different hits of each text; misspelled ones only if it spells no term. Each distinct string is looked up once."""
+def find_places(texts: list[str], automaton: TermAutomaton) -> Iterator[tuple[list[str], list[tuple[int, str, int, bool]]]]:
+    """Each text cut at blanks, and its hits: place, word, term, misspelled. Each distinct string is looked up once."""
     split = [text.split() for text in texts]
     known = {}
     for chunk in set().union(*split):
-        found = [hit for word in WORDS.findall(chunk.lower()) if (hit := automaton.find(word))]
+        found = [(word, *hit) for word in WORDS.findall(chunk.lower()) if (hit := automaton.find(word))]
+        found = [hit for hit in found if not hit[2] or hit[0] not in automaton.ordinary]
         if found:
             known[chunk] = found
-    out = []
     for chunks in split:
-        found = []
-        if not known.keys().isdisjoint(chunks):
-            found = [(at, *hit) for at, chunk in enumerate(chunks) for hit in known.get(chunk, ())]
-            found = [hit for hit in found if not hit[2]] or found
+        held = not known.keys().isdisjoint(chunks)
+        yield chunks, [(at, *hit) for at, chunk in enumerate(chunks) for hit in known.get(chunk, ())] if held else []
+
+
+def find_hits(texts: list[str], automaton: TermAutomaton) -> list[set[Hit]]:
+    """Different hits of each text, spelled right or not."""
+    out = []
+    for chunks, found in find_places(texts, automaton):
         sparse = len(found) * SPARSE < len(chunks)
-        out.append({(term, misspelled, is_quoted(chunks, at), sparse) for at, term, misspelled in found})
+        out.append({(term, misspelled, is_quoted(chunks, at), sparse) for at, _, term, misspelled in found})
     return out
 
 
@@ -168,15 +176,18 @@ def surroundings(text: str, terms: frozenset[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class Model:
-    """Terms, the evidence of each hit, and the evidence of a text without hits, as logarithms of odds."""
+    """Terms, ordinary words close to them, and the evidence of each hit and of a text without hits, as logarithms of odds."""
 
     terms: tuple[Term, ...]
+    ordinary: frozenset[str]
     evidence: dict[Hit, float]
     unseen: float
     without: float
 
     def score(self, hits: set[Hit]) -> float:
-        total = sum(self.evidence.get(hit, self.unseen) for hit in hits) if hits else self.without
+        """Hits that speak for toxicity add up; harmless ones, such as quotations, count only if there are no others."""
+        found = [self.evidence.get(hit, self.unseen) for hit in hits] or [self.without]
+        total = sum(x for x in found if x > 0) or sum(found)
         return 1 / (1 + math.exp(-max(-MOST_EVIDENCE, min(MOST_EVIDENCE, total))))
 
 
@@ -249,7 +260,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     other, toxic = (sample.where(F.col("label") == label) for label in (0, 1))
     other_texts, toxic_texts = other.count(), toxic.count()
     if not other_texts or not toxic_texts:
-        return Model((), {}, 0.0, -MOST_EVIDENCE)
+        return Model((), frozenset(), {}, 0.0, -MOST_EVIDENCE)
     in_toxic = count_texts(toxic, lambda own: map(text_terms, own), MIN_TEXTS)
     candidates = frozenset(in_toxic)
     in_other = count_texts(other, lambda own: (text_terms(text) & candidates for text in own))
@@ -258,20 +269,29 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     in_toxic |= Counter(place.split(" ", 1)[0] for place in places)
     terms = tuple(choose_terms(in_toxic, in_other, toxic_texts, other_texts))
 
+    def unquoted(own: list[str]) -> Iterator[set[str]]:
+        return ({word for at, word, _, misspelled in found if misspelled and not is_quoted(chunks, at)}
+                for chunks, found in find_places(own, TermAutomaton(terms)))
+
+    # Words that more than one harmless text uses.
+    ordinary = frozenset(count_texts(other, unquoted, 2))
+
     def hit_keys(own: list[str]) -> Iterator[list[str]]:
         return ([" ".join(str(int(x)) for x in hit) for hit in hits] or ["none"]
-                for hits in find_hits(own, TermAutomaton(terms)))
+                for hits in find_hits(own, TermAutomaton(terms, ordinary)))
 
     hits_toxic, hits_other = count_texts(toxic, hit_keys), count_texts(other, hit_keys)
 
     few = 0.5 / min(toxic_texts, other_texts)
 
     def evidence(key: str) -> float:
-        """A form that no labelled text holds is five times likelier in toxic texts."""
-        return math.log((hits_toxic.get(key, 0) / toxic_texts + few) / (hits_other.get(key, 0) / other_texts + few / 5))
+        """A form that no labelled text holds is five times likelier in toxic texts. One that harmless texts
+        hold speaks for toxicity only if it is as telling as a term must be."""
+        found = math.log((hits_toxic.get(key, 0) / toxic_texts + few) / (hits_other.get(key, 0) / other_texts + few / 5))
+        return min(0.0, found) if key in hits_other and found < math.log(MIN_RATIO) else found
 
     keys = {key: tuple(map(int, key.split())) for key in {*hits_toxic, *hits_other} - {"none"}}
-    return Model(terms, {(t, *map(bool, rest)): evidence(key) for key, (t, *rest) in keys.items()},
+    return Model(terms, ordinary, {(t, *map(bool, rest)): evidence(key) for key, (t, *rest) in keys.items()},
                  evidence("unseen"), min(0.0, evidence("none")))
 
 
@@ -281,7 +301,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     Null and empty texts score like any text without hits. Repeated rows stay; a null id is kept.
     """
     def prepare():
-        automaton = TermAutomaton(model.terms)
+        automaton = TermAutomaton(model.terms, model.ordinary)
         return lambda texts: [[*map(model.score, find_hits(texts, automaton))]]
 
     return measure_texts(docs, id_col, text_col, StructType([StructField("score", DoubleType())]), prepare)
@@ -290,7 +310,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
 def keep_civil(docs: DataFrame, model: Model, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below the threshold, unchanged."""
     def prepare():
-        automaton = TermAutomaton(model.terms)
+        automaton = TermAutomaton(model.terms, model.ordinary)
         return lambda texts: [model.score(hits) < threshold for hits in find_hits(texts, automaton)]
 
     return keep_texts(docs, text_col, prepare)

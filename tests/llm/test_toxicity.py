@@ -32,6 +32,8 @@ def test_stems_and_context():
     assert automaton.find("grolfish") == (0, False) and automaton.find("grolxish") is None
     assert automaton.find("gralfish") == (0, True) and automaton.find("gro") is None
     # Made-up insults in made-up sentences.
+    both = 'He said "snarky" and then went on, as he always does to everyone, you snarkey fool'
+    assert find_hits([both], automaton) == [{(1, False, True, False), (1, True, False, False)}]
     texts = ['He said "you snarky fool" to me', "you snarkey fool", "SNARKY!", "", '"snarky"', "fine words"]
     assert find_hits(texts, automaton) == [
         {(1, False, True, False)}, {(1, True, False, False)}, {(1, False, False, False)}, set(), {(1, False, True, False)}, set()]
@@ -47,10 +49,11 @@ def test_learned_model_scores_rows(spark):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(0, 300)] + [(None, 1), (5, None), (9999, 0)], "doc_id long, toxic int")
     model = learn(docs, labels)
     assert Term("frobnik", True) in model.terms
-    more = spark.createDataFrame([(1000, None, ""), (1001, "", ""), (1002, "you frobnick", ""), (None, "frobnik", "")], docs.schema)
+    more = spark.createDataFrame([(1000, None, ""), (1001, "", ""), (1002, "you frobnick", ""), (None, "frobnik", ""),
+                                  (1003, 'the word "frobnik" is rude, but I say it to your face all the same, you frobnick', "")], docs.schema)
     scores = {r.doc_id: r.score for r in score_texts(docs.union(more), model).collect()}
     assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(300))
-    assert scores[1000] == scores[1001] < 0.5 and scores[1002] >= 0.7 and scores[None] >= 0.7
+    assert scores[1000] == scores[1001] < 0.5 and scores[1002] >= 0.7 and scores[None] >= 0.7 and scores[1003] >= 0.7
     kept = keep_civil(docs.union(more), model)
     assert kept.columns == docs.columns and kept.count() == 300 - 75 + 2
     empty = learn(docs, labels.where("toxic = 0"))

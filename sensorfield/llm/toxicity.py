@@ -40,6 +40,10 @@ SPARSE = 150
 MOST_EVIDENCE = 8.0
 
 WORDS = re.compile(r"[^\W_]+")
+#: Symbols that are put in place of letters.
+MASKS = "*#@$%"
+#: A word with the symbol after it and what follows that, in which the symbol may stand for a letter.
+MASKED = re.compile(rf"(?<![^\W_])(?=([^\W_]+(?:[\W_][^\W_]+|[{MASKS}])))")
 QUOTES = re.compile("[\"“”„«»]")
 
 
@@ -102,7 +106,8 @@ class TermAutomaton:
                 after.add((self.children[node][letter], errors))
             if not errors:
                 after.add((node, 1))
-                after |= {(child, 1) for child in self.children[node].values() if not self.is_stem(child)}
+                # A stem's last letter may be masked, but not be another letter.
+                after |= {(child, 1) for child in self.children[node].values() if letter in MASKS or not self.is_stem(child)}
         return self.steps[state].setdefault(letter, self.state(after))
 
     def find(self, word: str) -> tuple[int, bool] | None:
@@ -131,7 +136,11 @@ def find_places(texts: list[str], automaton: TermAutomaton) -> Iterator[tuple[li
     split = [text.split() for text in texts]
     known = {}
     for chunk in set().union(*split):
-        found = [(word, *hit) for word in WORDS.findall(chunk.lower()) if (hit := automaton.find(word))]
+        lower = chunk.lower()
+        found = [(word, *hit) for word in WORDS.findall(lower) if (hit := automaton.find(word))]
+        if not lower.isalnum():
+            spelled = {term for _, term, _ in found}
+            found += [(word, *hit) for word in MASKED.findall(lower) if (hit := automaton.find(word)) and hit[0] not in spelled]
         found = [hit for hit in found if not hit[2] or hit[0] not in automaton.ordinary]
         if found:
             known[chunk] = found

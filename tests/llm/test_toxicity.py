@@ -34,6 +34,8 @@ def test_stems_and_context():
     # Made-up insults in made-up sentences.
     both = 'He said "snarky" and then went on, as he always does to everyone, you snarkey fool'
     assert find_hits([both], automaton) == [{(1, False, True, False), (1, True, False, False)}]
+    masked = ["you sn*rky fool", "(you,snar-ky!)", "gro*fish", "grol*", "*narky", "snarky*"]
+    assert find_hits(masked, automaton) == [{(t, m, False, False)} for t, m in ((1, True), (1, True), (0, True), (0, True), (1, True), (1, False))]
     texts = ['He said "you snarky fool" to me', "you snarkey fool", "SNARKY!", "", '"snarky"', "fine words"]
     assert find_hits(texts, automaton) == [
         {(1, False, True, False)}, {(1, True, False, False)}, {(1, False, False, False)}, set(), {(1, False, True, False)}, set()]

@@ -23,6 +23,8 @@ class Box:
 # Study period, both ends included.
 STUDY_START = datetime(2020, 4, 6, 0, 0, 0)
 STUDY_END = datetime(2020, 4, 10, 23, 59, 59)
+# Clock hours of the study period.
+STUDY_HOURS = 120
 
 # Valid area: the extent of the city's landmarks padded by 0.05 degrees.
 BOX = Box(lon_min=-120.0094, lon_max=-119.6948, lat_min=-0.00853, lat_max=0.23299)
@@ -61,6 +63,11 @@ BAND_Z = 1.96
 # Spike handling.
 DESPIKE_CAP = 100.0
 HOTSPOT_THRESHOLD = 1000.0
+# Drift above a unit's own background that raises an alarm, and estimates that mark a contaminated area.
+DRIFT_ALARM = 1000.0
+REGION_LEVEL = 100.0
+# Deepest zoom level of the map tiles.
+TILE_ZOOMS = 10
 # Severity range and exponent: ((clip(cpm, lo, hi) - lo) / (hi - lo)) ** exponent.
 SEVERITY_LO = 1000.0
 SEVERITY_HI = 50000.0
@@ -105,5 +112,8 @@ BOUNDED_REACH_SIGMAS = 8.0
 # User handles that mean "no user".
 MISSING_USER_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
+# Handles, in lower case and without outer white space, that name nobody.
+NO_PERSON = ("", "na", "n/a", "nan", "null", "none")
+
 # Length of the time pieces that split one sensor's series for running sums and ranks.
 SERIES_PIECE = timedelta(minutes=10)

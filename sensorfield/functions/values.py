@@ -15,6 +15,15 @@ def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Characters of white space in any script, as header names, fields and handles may carry them.
+WHITE_SPACE = "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
+
+
+def stripped(c: Column | str) -> Column:
+    """Text without white space of any kind at either end."""
+    return F.trim(col(c), F.lit(WHITE_SPACE))
+
+
 def is_finite(c: Column | str) -> Column:
     """True for a non-null number that is neither NaN nor infinite."""
     c = col(c)
@@ -81,23 +90,9 @@ def integral_or_null(value: Column) -> Column:
 
 
 def whole_number_or_null(text: Column) -> Column:
-    """The bigint written by plain digits, exact where a double would round it, else null."""
-    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text).try_cast("bigint")
-
-
-def parse_number(text: Column) -> Column:
-    """A finite double from decimal text, else null (``nan``, ``inf``, ``1d``, ``NA``, empty).
-
-    Pass a column reference: the text is read more than once. Over many columns, stage the
-    steps (``decimal_or_null``, then ``finite_or_null``) as separate columns instead, so each
-    pattern match runs once per field.
-    """
-    return finite_or_null(decimal_or_null(text))
-
-
-def parse_id(text: Column) -> Column:
-    """A bigint from decimal text with an integral value (``7``, ``7.0``), else null."""
-    return F.coalesce(whole_number_or_null(text), integral_or_null(parse_number(text)))
+    """The bigint written by digits with no fraction or one of zeros (``7``, ``7.0``), exact where a
+    double would round it, else null."""
+    return F.when(text.rlike(r"^[+-]?[0-9]+(\.0*)?$"), F.substring_index(text, ".", 1)).try_cast("bigint")
 
 
 def parse_time(text: Column) -> Column:

@@ -66,6 +66,12 @@ class Grid:
     def node_lat(self, iy: Column) -> Column:
         return F.lit(self.lat_min) + iy * F.lit(self.lat_span) / F.lit(self.ny - 1)
 
+    def nearest(self, lon: str, lat: str) -> tuple[Column, Column]:
+        """Indexes of the node nearest to a position inside the grid."""
+        ix = F.floor((F.col(lon) - F.lit(self.lon_min)) * (self.nx - 1) / F.lit(self.lon_span) + 0.5)
+        iy = F.floor((F.col(lat) - F.lit(self.lat_min)) * (self.ny - 1) / F.lit(self.lat_span) + 0.5)
+        return ix.cast("int"), iy.cast("int")
+
     @property
     def size(self) -> int:
         return self.nx * self.ny
@@ -111,12 +117,6 @@ class Frames:
         return F.timestamp_add("MICROSECOND", k.cast("long") * F.lit(micros_of(self.step)), ntz(self.start))
 
 
-def frame_calendar(spark: SparkSession, frames: Frames) -> DataFrame:
-    """One row per frame: ``frame, frame_ts``."""
-    return spark.range(frames.count).select(
-        F.col("id").cast("int").alias("frame"), frames.frame_ts(F.col("id")).alias("frame_ts"))
-
-
 def assign_frames(points: DataFrame, frames: Frames, ts: str = "ts") -> DataFrame:
     """Add ``frame`` (index) for every frame whose trailing window holds the point.
 

@@ -39,18 +39,50 @@ def running_sum(df: DataFrame, value: str, out: str, keys: Sequence[str] = ("sen
     Rows are ordered by ``order`` (the first column must be the event time). Null values do not
     add; a key whose values are all null gets null.
     """
+    return running_sums(df, {out: value}, keys, order, piece)
+
+
+def running_sums(df: DataFrame, sums: dict[str, str], keys: Sequence[str] = ("sensor_id",),
+                 order: Sequence[str] = ORDER, piece: timedelta = config.SERIES_PIECE) -> DataFrame:
+    """``running_sum`` of several columns at once; ``sums`` maps each new column to the one it adds up."""
     keys = list(keys)
     d = _with_piece(df, piece, order[0])
     inside = Window.partitionBy(*keys, PIECE).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = d.withColumn("_local", F.sum(value).over(inside))
-    totals = d.groupBy(*keys, PIECE).agg(F.sum(value).alias("_total"))
+    local = d.withColumns({f"_local_{out}": F.sum(value).over(inside) for out, value in sums.items()})
+    totals = d.groupBy(*keys, PIECE).agg(*(F.sum(value).alias(f"_total_{out}") for out, value in sums.items()))
     earlier = Window.partitionBy(*keys).orderBy(PIECE).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, PIECE, F.sum("_total").over(earlier).alias("_carry"))
+    carry = totals.select(*keys, PIECE, *(F.sum(f"_total_{out}").over(earlier).alias(f"_carry_{out}") for out in sums))
     return (
         local.join(carry, [*keys, PIECE])
-        .withColumn(out, F.coalesce(F.col("_carry"), F.lit(0.0)) + F.col("_local"))
-        .drop(PIECE, "_local", "_carry")
+        .withColumns({out: F.coalesce(F.col(f"_carry_{out}"), F.lit(0.0)) + F.col(f"_local_{out}") for out in sums})
+        .drop(PIECE, *(f"{part}_{out}" for part in ("_local", "_carry") for out in sums))
+    )
+
+
+def running_level(df: DataFrame, step: str, out: str, keys: Sequence[str] = ("sensor_id",),
+                  order: Sequence[str] = ORDER, piece: timedelta = config.SERIES_PIECE) -> DataFrame:
+    """Add ``out``: a level that starts at 0, changes by ``step`` at each row and never falls below 0.
+
+    Over a run of rows the level ``x`` before it becomes ``max(a, x + b)``: ``b`` is the run's sum
+    and ``a`` its last level when it starts at 0. Such functions combine in any order, so each piece
+    gives one of them and only these are followed along a key.
+    """
+    keys = list(keys)
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    inside = Window.partitionBy(*keys, PIECE).orderBy(*order).rowsBetween(*so_far)
+    summed = _with_piece(df, piece, order[0]).withColumn("_sum", F.sum(step).over(inside))
+    local = summed.withColumn("_own", F.col("_sum") - F.least(F.min("_sum").over(inside), F.lit(0.0)))
+    ends = local.groupBy(*keys, PIECE).agg(F.max_by(F.struct("_sum", "_own"), F.struct(*order)).alias("_end"))
+    along = Window.partitionBy(*keys).orderBy(PIECE)
+    ends = ends.withColumn("_total", F.sum("_end._sum").over(along.rowsBetween(*so_far)))
+    ends = ends.withColumn("_level", F.col("_total") + F.greatest(
+        F.max(F.col("_end._own") - F.col("_total")).over(along.rowsBetween(*so_far)), F.lit(0.0)))
+    carry = ends.select(*keys, PIECE, F.coalesce(F.lag("_level").over(along), F.lit(0.0)).alias("_carry"))
+    return (
+        local.join(carry, [*keys, PIECE])
+        .withColumn(out, F.greatest(F.col("_own"), F.col("_carry") + F.col("_sum")))
+        .drop(PIECE, "_sum", "_own", "_carry")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sensorfield import config
 from sensorfield.operators import field as fo
 from sensorfield.operators import series as ser
-from sensorfield.plans import fields
+from sensorfield.plans import fields, regions
 from sensorfield.session import cut_lineage
 from sensorfield.sources import tables as tb
 
@@ -96,3 +96,24 @@ def field_scale_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def field_series_dense(spark: SparkSession, root: str) -> DataFrame:
     return fields.field_series_dense(spark, _points(spark, root))
+
+
+def _hot_nodes(spark: SparkSession, root: str) -> DataFrame:
+    return regions.hot_nodes(fields.field_frames(_points(spark, root), ["excess"]))
+
+
+def field_regions(spark: SparkSession, root: str) -> DataFrame:
+    """The contaminated areas of the map in every hour, followed from hour to hour."""
+    return cut_lineage(regions.field_regions(_hot_nodes(spark, root)), spark, "field-regions")
+
+
+def area_visitors(spark: SparkSession, root: str) -> DataFrame:
+    """The mobile units that went through each contaminated area, and when."""
+    found = regions.area_visitors(tb.mobile_readings(spark, root), _hot_nodes(spark, root))
+    return cut_lineage(found, spark, "area-visitors")
+
+
+def counter_placement(spark: SparkSession, root: str) -> DataFrame:
+    """Places for new fixed counters, most useful first, until no part of the map lacks an estimate."""
+    found = regions.counter_placement(fields.field_frames(_points(spark, root), ["raw"]))
+    return cut_lineage(found, spark, "counter-placement")

@@ -17,7 +17,7 @@ from sensorfield.operators import baselines as bl
 from sensorfield.operators import series as ser
 from sensorfield.operators import stats, tracks
 from sensorfield.operators.joins import attach_location as join_location
-from sensorfield.plans import analyses
+from sensorfield.plans import analyses, comparisons, episodes, summaries
 from sensorfield.session import cut_lineage
 from sensorfield.sources import tables as tb
 
@@ -179,6 +179,44 @@ def map_features(spark: SparkSession, root: str) -> DataFrame:
     return cut_lineage(found, spark, "map-features")
 
 
+def hotspot_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Each mobile unit's consecutive hotspot readings joined into episodes."""
+    return cut_lineage(episodes.hotspot_episodes(tb.mobile_readings(spark, root)), spark, "hotspot-episodes")
+
+
+def drift_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """When mobile units' readings stayed above their own background, and since when."""
+    return cut_lineage(episodes.drift_alarms(tb.mobile_readings(spark, root)), spark, "drift-alarms")
+
+
+def sensor_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When each static and mobile sensor fell silent during the study period."""
+    found = episodes.sensor_outages(tb.static_readings(spark, root), tb.mobile_readings(spark, root))
+    return cut_lineage(found, spark, "sensor-outages")
+
+
+def unit_excess(spark: SparkSession, root: str) -> DataFrame:
+    """How much each mobile unit reads above others at the same place and hour."""
+    return cut_lineage(comparisons.unit_excess(tb.mobile_readings(spark, root)), spark, "unit-excess")
+
+
+def static_mobile_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed counters compared, hour by hour, with the mobile units passing near them."""
+    found = comparisons.static_mobile_agreement(
+        tb.static_readings(spark, root), tb.mobile_readings(spark, root), tb.sensor_sites(spark, root))
+    return cut_lineage(found, spark, "static-mobile-agreement")
+
+
+def personal_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """The radiation each person met over all the mobile units they carried."""
+    return cut_lineage(summaries.personal_exposure(tb.mobile_readings(spark, root)), spark, "personal-exposure")
+
+
+def map_tiles(spark: SparkSession, root: str) -> DataFrame:
+    """All mobile readings as map tiles for every zoom level and day."""
+    return cut_lineage(summaries.map_tiles(tb.mobile_readings(spark, root)), spark, "map-tiles")
+
+
 def trajectory_paths(spark: SparkSession, root: str) -> DataFrame:
     """One time-ordered vertex list per mobile sensor."""
     mobile = tb.mobile_readings(spark, root).select("seq", "sensor_id", "ts", "lon", "lat")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorfield.llm import byte_pairs, chat, licenses, packing, repeats, repetition, simhash, token_files, toxicity, vector_search
+from sensorfield.llm import alignment, byte_pairs, chat, licenses, packing, repeats, repetition, simhash, token_files, toxicity, vector_search
 from sensorfield.session import fresh_path
 
 
@@ -26,6 +26,12 @@ def vocabulary(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """Content of the public sentencepiece model."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def byte_pair_round_trip(spark: SparkSession, root: str, vocabulary_dir: str | None = None) -> DataFrame:
     """Encode every text with the multilingual byte-level vocabulary, decode it, and digest both."""
     ranks = byte_pairs.parse_ranks(vocabulary("byte_bpe_multi_50k.tiktoken", vocabulary_dir))
@@ -115,3 +121,9 @@ def repeats_removed(spark: SparkSession, root: str) -> DataFrame:
     """Words of every document without passages of 50 words that an earlier document holds too."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs, tidy=True).select("row.doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str, vocabulary_dir: str | None = None) -> DataFrame:
+    """Byte-level tokens and pieces of every document, aligned and scored by the corpus's own links."""
+    return alignment.align_tokens(
+        _table(spark, root, "documents"), vocabulary("byte_bpe_50k.json", vocabulary_dir), piece_model(vocabulary_dir))

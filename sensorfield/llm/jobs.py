@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorfield.llm import alignment, byte_pairs, chat, licenses, packing, repeats, repetition, simhash, token_files, toxicity, vector_search
+from sensorfield.llm import alignment, byte_pairs, chat, licenses, manifest, packing, repeats, repetition, simhash, token_files, toxicity, vector_search
 from sensorfield.session import fresh_path
 
 
@@ -127,3 +127,22 @@ def aligned_tokens(spark: SparkSession, root: str, vocabulary_dir: str | None =
     """Byte-level tokens and pieces of every document, aligned and scored by the corpus's own links."""
     return alignment.align_tokens(
         _table(spark, root, "documents"), vocabulary("byte_bpe_50k.json", vocabulary_dir), piece_model(vocabulary_dir))
+
+
+#: What a document's leaf in the dataset manifest covers, in this order.
+LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def verify_documents(docs: DataFrame) -> DataFrame:
+    """Proofs of all documents against their manifest, in which a third of the texts, by a checksum of the
+    ids, have lost their capitals since."""
+    third = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    found = manifest.verify(docs, LEAF_COLUMNS, {"text": F.when(third, lowered).otherwise(F.col("text"))})
+    written = {c: F.lower(F.hex(c)) for c in ("leaf", "subroot", "root", "folded_root")}
+    return found.withColumns(written | {"proof": F.sha2(F.lower(F.hex("proof")), 256)}).withColumnRenamed("proof", "proof_sha256")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Build the manifest of the stored documents and check changed copies of them against it."""
+    return verify_documents(_table(spark, root, "documents"))

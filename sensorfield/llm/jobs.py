@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorfield.llm import alignment, byte_pairs, chat, licenses, manifest, packing, repeats, repetition, simhash, token_files, toxicity, vector_search
+from sensorfield.llm import alignment, byte_pairs, chat, licenses, main_text, manifest, packing, repeats, repetition, simhash, token_files, toxicity, vector_search
 from sensorfield.session import fresh_path
 
 
@@ -146,3 +146,10 @@ def verify_documents(docs: DataFrame) -> DataFrame:
 def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Build the manifest of the stored documents and check changed copies of them against it."""
     return verify_documents(_table(spark, root, "documents"))
+
+
+def extracted_pages(spark: SparkSession, root: str) -> DataFrame:
+    """The article of every stored page."""
+    pages = _table(spark, root, "pages")
+    found = main_text.extract_main_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), "page")
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))

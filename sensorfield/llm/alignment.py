@@ -25,6 +25,8 @@ from sensorfield.session import cut_lineage
 
 #: Bytes of text in one stretch of the merge.
 STRETCH = 512
+#: Characters of the texts that are aligned together, unless one text is longer; small arrays stay in the cache.
+ALIGNED_AT_ONCE = 400_000
 #: Id pairs that hold at least this share of all links are sent to every task; at most as many exist.
 COMMON_PAIRS = 2 ** 17
 #: Links that a task counts before it passes the counts on.
@@ -48,14 +50,15 @@ def piece_bytes(piece: str, is_byte: bool) -> bytes:
 
 
 class PieceTokenizer:
-    """Piece ids of texts, remembered word by word. No piece holds a blank after another character, so a word
-    is encoded the same alone; only where blanks follow each other a text is encoded whole."""
+    """Piece ids of texts, remembered word by word. No piece holds a blank after another character and none a
+    line break, so a word is encoded the same alone; only where blanks follow each other a text is encoded whole."""
 
     def __init__(self, model: bytes):
         import sentencepiece
 
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.bytes = [piece_bytes(self.model.id_to_piece(i), self.model.is_byte(i)) for i in range(self.model.get_piece_size())]
+        self.blank = np.array([self.model.piece_to_id("▁")], np.int32).tobytes()
         self.memory: dict[str, bytes | None] = {}
 
     def encode_directly(self, texts: list[str]) -> list[bytes | None]:
@@ -64,38 +67,36 @@ class PieceTokenizer:
         whole = [b"".join(map(self.bytes.__getitem__, ids)) == b" " + text.encode() for ids, text in zip(found, texts)]
         return [np.array(ids, np.int32).tobytes() if same else None for ids, same in zip(found, whole)]
 
-    def encode(self, texts: list[str]) -> list[bytes | None]:
-        memory = self.memory
-        split = [text.split(" ") for text in texts]
-        known = len(memory)
-        new = [*set().union(*split).difference(memory, [""])]
-        memory.update(zip(new, self.encode_directly(new)))
-        memory[""] = np.array([self.model.piece_to_id("▁")], np.int32).tobytes()
-        out = []
-        for text, words in zip(texts, split):
-            ids = self.encode_directly([text]) if "  " in text else [*map(memory.__getitem__, words)]
-            out.append(None if None in ids else b"".join(ids))
-        while len(memory) > max(known, WORD_MEMORY):
-            memory.popitem()
-        return out
+    def learn(self, new: list[str]) -> None:
+        """Remember words; before one that starts with a line break stands no blank."""
+        found = zip(new, self.encode_directly(new))
+        self.memory.update((word, ids[4:] if ids and word[:1] == "\n" else ids) for word, ids in found)
 
 
-def encode_after_blank(tokenizer: WordTokenizer, texts: list[str]) -> list[bytes]:
-    """Byte-level ids of a blank and each text, so that its first word is remembered like any other."""
+def encode_both(first: WordTokenizer, second: PieceTokenizer, texts: list[str]) -> tuple[list[bytes], list[bytes | None]]:
+    """Byte-level ids and piece ids of a blank and each text, word by word."""
     split = [text.replace("\n", " \n").split(" ") for text in texts]
-    memory = tokenizer.memory
-    known = len(memory)
-    tokenizer.learn(set().union(*split).difference(memory))
-    found = [[*map(memory.__getitem__, words)] for words in split]
-    while len(memory) > max(known, WORD_MEMORY):
-        memory.popitem()
-    return [tokenizer.encode_directly([" " + text])[0] if None in ids else b"".join(ids) for text, ids in zip(texts, found)]
+    words = set().union(*split)
+    known = len(first.memory), len(second.memory)
+    first.learn(words.difference(first.memory))
+    second.learn([*words.difference(second.memory, [""])])
+    second.memory[""] = second.blank
+    a, b = [], []
+    for text, held in zip(texts, split):
+        ids = [*map(first.memory.__getitem__, held)]
+        a.append(first.encode_directly([" " + text])[0] if None in ids else b"".join(ids))
+        ids = second.encode_directly([text]) if "" in held else [*map(second.memory.__getitem__, held)]
+        b.append(None if None in ids else b"".join(ids))
+    for tokenizer, size in zip((first, second), known):
+        while len(tokenizer.memory) > max(size, WORD_MEMORY):
+            tokenizer.memory.popitem()
+    return a, b
 
 
 def merge_ends(a_ends: np.ndarray, b_ends: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places of all token pairs with equal ends, in order. ``borders`` cut the bytes into stretches, which
     are merged in lockstep."""
-    a, b = (np.searchsorted(ends, borders, side="right") for ends in (a_ends, b_ends))
+    a, b = (np.searchsorted(ends, borders, side="right").astype(np.int32) for ends in (a_ends, b_ends))
     a, a_stop, b, b_stop = a[:-1], a[1:], b[:-1], b[1:]
     linked = []
     while True:
@@ -121,18 +122,30 @@ class Aligner:
         self.b = PieceTokenizer(model)
         values = byte_values()
         entries = self.a.tokenizer.get_vocab(with_added_tokens=True)
-        self.a_sizes = np.zeros(max(entries.values()) + 1, np.int64)
+        self.a_sizes = np.zeros(max(entries.values()) + 1, np.int32)
         for token, i in entries.items():
             self.a_sizes[i] = len(token) if all(c in values for c in token) else len(token.encode())
-        self.b_sizes = np.array([len(x) for x in self.b.bytes])
+        self.b_sizes = np.array([len(x) for x in self.b.bytes], np.int32)
         numbers = max(len(self.a_sizes), len(self.b_sizes))
         self.after = {c: np.array([f"{c}{i}".encode() for i in range(numbers)], object) for c in ",;|"}
 
+    def align_all(self, texts: list[str]) -> list[list]:
+        """``align`` for any number of texts, a few at a time."""
+        out: list[list] = [[] for _ in SCHEMA]
+        part, held = [], 0
+        for at, text in enumerate(texts, 1):
+            part.append(text)
+            held += len(text)
+            if held >= ALIGNED_AT_ONCE or at == len(texts):
+                for column, values in zip(out, self.align(part)):
+                    column += values
+                part, held = [], 0
+        return out
+
     def align(self, texts: list[str]) -> list[list]:
         """Columns of ``SCHEMA`` for the texts. ``pairs`` and ``times`` hold the distinct id pairs that are
         linked in a text, as ``a * (number of B ids) + b``, and how often."""
-        b_ids = self.b.encode(texts)
-        a_ids = encode_after_blank(self.a, texts)
+        a_ids, b_ids = encode_both(self.a, self.b, texts)
         sizes = np.array([len(text.encode()) + 1 for text in texts], np.int64)
         whole = [bool(text) and b is not None and int(self.a_sizes[np.frombuffer(a, np.uint32)].sum()) == size
                  for text, a, b, size in zip(texts, a_ids, b_ids, sizes.tolist())]
@@ -141,19 +154,21 @@ class Aligner:
         if not len(rows):
             return out
         n_a, n_b = (np.array([len(ids[i]) // 4 for i in rows]) for ids in (a_ids, b_ids))
-        a = np.frombuffer(b"".join(a_ids[i] for i in rows), np.uint32).astype(np.int64)
-        b = np.frombuffer(b"".join(b_ids[i] for i in rows), np.int32).astype(np.int64)
+        a = np.frombuffer(b"".join(a_ids[i] for i in rows), np.int32)
+        b = np.frombuffer(b"".join(b_ids[i] for i in rows), np.int32)
         ends = np.cumsum(sizes[rows])
         starts = ends - sizes[rows]
         stretches = -(-sizes[rows] // STRETCH)
         within = np.arange(stretches.sum()) - np.repeat(np.cumsum(stretches) - stretches, stretches)
         borders = np.append(np.repeat(starts, stretches) + within * STRETCH, ends[-1])
-        left, right = merge_ends(np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b]), borders)
+        # A batch holds far less than 2 GB of text, so places and ends fit into 32 bits.
+        ends = (np.cumsum(sizes[ids], dtype=np.int32) for sizes, ids in ((self.a_sizes, a), (self.b_sizes, b)))
+        left, right = merge_ends(*ends, borders.astype(np.int32))
 
         a_stops, b_stops = np.cumsum(n_a), np.cumsum(n_b)
         written = self.write_groups(a, b, left, right)
         link_stops = np.searchsorted(left, a_stops)
-        pairs = a[left] * len(self.b_sizes) + b[right]
+        pairs = a[left].astype(np.int64) * len(self.b_sizes) + b[right]
         start = first = 0
         for k, row in enumerate(rows.tolist()):
             stop, last = int(a_stops[k] + b_stops[k]), int(link_stops[k])
@@ -176,7 +191,7 @@ class Aligner:
         out = np.empty(len(a) + len(b), object)
         for ids, ends, others, sign in ((a, left, np.append(0, right[:-1] + 1), ";"), (b, right, left + 1, "|")):
             counts = np.diff(ends, prepend=-1)
-            places = np.arange(len(ids)) + np.repeat(others, counts)
+            places = np.arange(len(ids), dtype=np.int32) + np.repeat(others.astype(np.int32), counts)
             out[places] = self.after[","][ids]
             firsts = ends - counts + 1
             out[places[firsts]] = self.after[sign][ids[firsts]]
@@ -216,7 +231,7 @@ def align_tokens(docs: DataFrame, vocabulary: str, model: bytes, id_col: str = "
     size_b = len(PieceTokenizer(model).bytes)
 
     def prepare():
-        return worker_aligner(vocabulary, model).align
+        return worker_aligner(vocabulary, model).align_all
 
     found = measure_texts(docs, id_col, text_col, SCHEMA, prepare).withColumn("row", F.monotonically_increasing_id())
     stored = cut_lineage(found, spark, "aligned-tokens")

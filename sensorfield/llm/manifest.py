@@ -168,7 +168,8 @@ def verify(docs: DataFrame, columns: Sequence[str], changed: dict[str, Column],
     now = row_digest([changed.get(c, F.col(c)) for c in columns])
     # Named anew, so that no column of the table can clash with those of the trees.
     rows = docs.select(F.col(order).alias("_order"), F.col(group).alias("_group"), row_digest([F.col(c) for c in columns]).alias("digest"), now.alias("_now"))
-    manifest = build(rows, "_group", "_order")
+    # Stored first: finding the ranges of the order reads all rows once more.
+    manifest = build(cut_lineage(rows, spark, "row-digests"), "_group", "_order")
     if manifest.root is None:
         return spark.createDataFrame([], docs.select(order).schema.add("leaf", "binary").add("subroot", "binary").add("root", "binary").add(
             "proof", "binary").add("folded_root", "binary").add("verified", "boolean"))

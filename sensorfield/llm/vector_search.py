@@ -4,7 +4,8 @@ One more coordinate gives all vectors the same length, so a higher inner product
 smaller distance from it. Each vector belongs to its nearest pivot and is keyed by its distance from it.
 A query visits the annuli of a cell outwards from its own distance; by the triangle inequality nothing
 beyond the distance of its current last result can enter the result, so it stops there, and cells
-wholly beyond it are never visited. Cells are dealt in shards and queries in chunks of bounded size.
+wholly beyond it are never visited. Queries near the same pivot form groups of bounded size, and a vector
+is sent only to the groups with a query whose bound reaches its annulus. Cells are dealt in shards.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorfield.operators.joins import broadcast_when_small
 from sensorfield.session import cut_lineage
 
 #: Pivots, and vectors whose scores give each query its first bound. Both are the smallest by hash of the id.
 PIVOTS, PROBES = 64, 4096
-#: Vectors of a shard and queries of a chunk, on average, and vectors of an annulus.
-SHARD, CHUNK, ANNULUS = 8192, 2048, 512
+#: Vectors of a shard and queries of a group, on average; queries scored at once, and vectors of an annulus.
+#: A vector is copied once for each group that needs it and a query once for each shard, so both are large.
+SHARD, GROUP, CHUNK, ANNULUS = 16384, 16384, 2048, 512
 #: Distances are rounded; bounds give way by this share of the vectors' length.
 SLACK = 1e-6
 NO_SCORE, NO_ID = -np.iinfo(np.int64).max, np.iinfo(np.int64).max
@@ -117,16 +120,29 @@ def search_cell(queries: np.ndarray, query_ids: np.ndarray, distances: np.ndarra
     return best, best_ids
 
 
+def reached(data: DataFrame, queries: DataFrame) -> DataFrame:
+    """``data`` (with ``cell``, ``radius``) once for each query group (``home``, ``part``) that may need the vector.
+
+    ``queries`` hold ``cell, home, part, distance`` and ``reach``: a vector in the cell can be a result only if its
+    distance from the pivot differs from the query's by ``reach`` at most.
+    """
+    spans = queries.groupBy("cell", *(F.col(c).alias(c) for c in ("home", "part"))).agg(
+        F.min(F.col("distance") - F.col("reach")).alias("low"), F.max(F.col("distance") + F.col("reach")).alias("high"))
+    return data.join(broadcast_when_small(spans), "cell").where("radius BETWEEN low AND high").drop("low", "high")
+
+
 def search(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` best vectors for each query.
 
     Queries are the rows of ``vectors`` for which ``is_query`` holds, candidates all rows with another id.
     Ties go to the smaller id. Vectors without an id, null or with null or non-finite components take no
-    part; shorter vectors count as filled up with zeros.
+    part; shorter vectors count as filled up with zeros. Rows that share an id are one vector, the
+    smallest of theirs.
     """
     spark = vectors.sparkSession
     known = vectors.select(F.col(id_col).cast("long").alias("id"), F.coalesce(is_query, F.lit(False)).alias("asked"), scaled(F.col(vector_col)).alias("v"))
-    known = cut_lineage(known.where("id IS NOT NULL AND v IS NOT NULL"), spark, "vectors")
+    known = known.where("id IS NOT NULL AND v IS NOT NULL").groupBy("id").agg(F.max("asked").alias("asked"), F.min("v").alias("v"))
+    known = cut_lineage(known, spark, "vectors")
     square = F.aggregate("v", F.lit(0).cast("long"), lambda total, x: total + x * x)
     longest, width, asked = known.agg(F.max(square), F.max(F.size("v")), F.count_if("asked")).first()
     schema = "query_id long, vec_id long, score long"
@@ -137,20 +153,27 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec
     space = Space(longest, probes[:PIVOTS])
 
     def assign(batches):
+        """Each vector with its nearest pivot and its distance from it."""
         for batch in batches:
             near = space.to_pivots(matrix(batch.column(1), width), False)
             cell = near.argmin(axis=1)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(cell.astype(np.int32)),
                                               pa.array(near[np.arange(len(cell)), cell])], names=["id", "v", "cell", "radius"])
 
+    def settle(batches):
+        """The pivot nearest to each query."""
+        for batch in batches:
+            home = space.to_pivots(matrix(batch.column(1), width), True).argmin(axis=1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(home.astype(np.int32))], names=["id", "v", "home"])
+
     indexed = cut_lineage(known.select("id", "v").mapInArrow(assign, "id long, v array<long>, cell int, radius double"), spark, "pivot-index")
     cells = indexed.groupBy("cell").agg(F.count("*").alias("size"), F.min("radius"), F.max("radius")).collect()
-    shards = {row.cell: -(-row.size // SHARD) for row in cells}
     numbers, inner, outer = (np.array([row[i] for row in cells]) for i in (0, 2, 3))
-    chunks = -(-asked // CHUNK)
+    settled = cut_lineage(known.where("asked").select("id", "v").mapInArrow(settle, "id long, v array<long>, home int"), spark, "queries")
+    homes = settled.groupBy("home").count().collect()
 
     def plan(batches):
-        """Each query with its first bound, once for each cell that may hold results."""
+        """Each query with its first bound and its reach, once for each cell that may hold results."""
         for batch in batches:
             ids, queries = batch.column(0).to_numpy(), matrix(batch.column(1), width)
             scores, found = score_all(queries, ids, probes, probe_ids, longest)
@@ -158,30 +181,36 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec
                 bounds = merge(scores, found, k)[0][:, -1]
             else:
                 bounds = np.full(len(ids), NO_SCORE)
-            near = space.to_pivots(queries, True)[:, numbers]
-            rows, at = np.nonzero(np.maximum(inner - near, near - outer) <= space.reach(queries, bounds)[:, None])
+            near, reach = space.to_pivots(queries, True)[:, numbers], space.reach(queries, bounds)
+            rows, at = np.nonzero(np.maximum(inner - near, near - outer) <= reach[:, None])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(bounds[rows]),
-                 pa.array(numbers[at].astype(np.int32)), pa.array(near[rows, at])], names=["id", "v", "bound", "cell", "distance"])
+                [c.take(rows) for c in batch.columns] + [pa.array(x) for x in (bounds[rows], reach[rows], numbers[at].astype(np.int32), near[rows, at])],
+                names=["id", "v", "home", "bound", "reach", "cell", "distance"])
+
+    def parts(sizes: dict[int, int], size: int, by: str) -> Column:
+        return F.create_map(*(F.lit(x) for key, n in sizes.items() for x in (key, -(-n // size))))[F.col(by)]
 
-    count = F.create_map(*(F.lit(x) for pair in shards.items() for x in pair))[F.col("cell")]
-    data = indexed.withColumn("shard", F.pmod(F.xxhash64("id"), count).cast("int")).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    queries = known.where("asked").select("id", "v").mapInArrow(plan, "id long, v array<long>, bound long, cell int, distance double").withColumn(
-        "chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int")).withColumn("shard", F.explode(F.sequence(F.lit(0), count - 1)))
+    shards = parts({row.cell: row.size for row in cells}, SHARD, "cell")
+    planned = settled.mapInArrow(plan, "id long, v array<long>, home int, bound long, reach double, cell int, distance double").withColumn(
+        "part", F.pmod(F.xxhash64("id"), parts({row.home: row["count"] for row in homes}, GROUP, "home")).cast("int"))
+    queries = planned.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+    data = reached(indexed.withColumn("shard", F.pmod(F.xxhash64("id"), shards).cast("int")), planned)
 
     def visit(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not len(asked) or not len(held):
-            return pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})
-        asked, held = asked.combine_chunks(), held.combine_chunks()
-        ids = asked["id"].to_numpy()
-        best, found = search_cell(
-            matrix(asked["v"].chunk(0), width), ids, asked["distance"].to_numpy(), asked["bound"].to_numpy(),
-            matrix(held["v"].chunk(0), width), held["id"].to_numpy(), held["radius"].to_numpy(), space, k)
-        rows, places = np.nonzero(found != NO_ID)
-        return pa.table({"query_id": ids[rows], "vec_id": found[rows, places], "score": best[rows, places]})
-
-    keys = ["cell", "shard", "chunk"]
+        found = [pa.table({c: pa.array([], pa.int64()) for c in ("query_id", "vec_id", "score")})]
+        if len(asked) and len(held):
+            held = held.combine_chunks()
+            vectors, ids, radii = matrix(held["v"].chunk(0), width), held["id"].to_numpy(), held["radius"].to_numpy()
+            for start in range(0, len(asked), CHUNK):
+                some = asked.slice(start, CHUNK).combine_chunks()
+                own = some["id"].to_numpy()
+                best, best_ids = search_cell(matrix(some["v"].chunk(0), width), own, some["distance"].to_numpy(),
+                                             some["bound"].to_numpy(), vectors, ids, radii, space, k)
+                rows, places = np.nonzero(best_ids != NO_ID)
+                found.append(pa.table({"query_id": own[rows], "vec_id": best_ids[rows, places], "score": best[rows, places]}))
+        return pa.concat_tables(found)
+
+    keys = ["cell", "shard", "home", "part"]
     found = queries.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(visit, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -21,9 +21,9 @@ def slow(rows, k):
             yield from ((i, rank, j, -s) for rank, (s, j) in enumerate(scores[:k], 1))
 
 
-@pytest.mark.parametrize(("shard", "chunk", "annulus", "probes"), [(8192, 2048, 512, 4096), (20, 9, 7, 30)])
-def test_all_results_match_brute_force(spark, monkeypatch, shard, chunk, annulus, probes):
-    for name, value in zip(("SHARD", "CHUNK", "ANNULUS", "PROBES", "PIVOTS"), (shard, chunk, annulus, probes, 12)):
+@pytest.mark.parametrize(("shard", "group", "chunk", "annulus", "probes"), [(16384, 16384, 2048, 512, 4096), (20, 9, 4, 7, 30)])
+def test_all_results_match_brute_force(spark, monkeypatch, shard, group, chunk, annulus, probes):
+    for name, value in zip(("SHARD", "GROUP", "CHUNK", "ANNULUS", "PROBES", "PIVOTS"), (shard, group, chunk, annulus, probes, 12)):
         monkeypatch.setattr(vector_search, name, value)
     rng = random.Random(11)
     centres = [[rng.gauss(0, 1) for _ in range(8)] for _ in range(6)]
@@ -40,3 +40,30 @@ def test_few_rows_and_empty_table(spark):
     assert sorted(map(tuple, search(data, F.col("vec_id") == 0).collect())) == [(0, 1, 2, 3 * 1024 * 1024), (0, 2, 1, 1024 * 512 * 3)]
     assert search(data.limit(0), F.col("vec_id") == 0).count() == 0
     assert search(data.limit(1), F.lit(True)).count() == 0
+
+
+def test_vectors_go_only_to_groups_that_reach_them(spark, monkeypatch):
+    for name, value in (("SHARD", 50), ("GROUP", 10), ("PIVOTS", 20)):
+        monkeypatch.setattr(vector_search, name, value)
+    sent = []
+    reached = vector_search.reached
+
+    def counted(data, queries):
+        out = reached(data, queries)
+        sent.append((data.count(), queries.select("home", "part").distinct().count(), out.count()))
+        return out
+
+    monkeypatch.setattr(vector_search, "reached", counted)
+    rng = random.Random(7)
+    turn = [(math.cos(i * math.pi / 10), math.sin(i * math.pi / 10)) for i in range(20)]
+    rows = [(i, [9 * x + rng.gauss(0, 0.05) for x in turn[i % 20]]) for i in range(1400)]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, search(data, F.col("vec_id") % 7 == 0, 10).collect())) == sorted(slow(rows, 10))
+    (size, groups, copies), = sent
+    assert groups >= 20 and copies < size * groups / 4
+
+
+def test_rows_that_share_an_id_are_one_vector(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (1, [3.0, 0.0]), (2, [1.0, 1.0])]
+    data = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, search(data, F.col("vec_id") == 0, 2).collect())) == [(0, 1, 1, 2 * 1024 ** 2), (0, 2, 2, 1024 ** 2)]

@@ -127,7 +127,10 @@ def scan(text: str, automaton: ahocorasick.Automaton) -> tuple:
     found = [(end - len(phrase) - 1, phrase) for end, phrase in automaton.iter(joined)]
     if not found:
         return len(words), 0, None, None, [], [], None, 0.0
-    places = sorted(joined.count(" ", 0, start) for start, phrase in found if phrase in PHRASES)
+    places, word, at = [], 0, 0
+    for start in sorted(start for start, phrase in found if phrase in PHRASES):
+        word, at = word + joined.count(" ", at, start), start
+        places.append(word)
     phrases = {phrase for _, phrase in found}
     base = {PHRASES[p] for p in phrases if p in PHRASES}
     labels = base | {MORE_PHRASES[p] for p in phrases if p in MORE_PHRASES}

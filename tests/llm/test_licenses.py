@@ -1,10 +1,11 @@
 """Licence scans against a brute-force phrase search, and expressions case by case."""
 
 import re
+import time
 
 import pytest
 
-from sensorfield.llm.licenses import PHRASES, evaluate, expression_tokens, scan_licenses
+from sensorfield.llm.licenses import PHRASES, build_automaton, evaluate, expression_tokens, scan, scan_licenses
 
 TEXTS = [
     None, "", "no licence", "Licensed under the Apache License, Version 2.0.", "MIT License mit license\nMIT-License",
@@ -28,6 +29,13 @@ def test_broken_expressions_have_no_value(text):
     assert evaluate(expression_tokens(text)) is None
 
 
+def test_time_grows_with_the_text_alone():
+    text = "Licensed under the Apache License, or the MIT license.\n" * 180_000
+    start = time.process_time()
+    found = scan(text, build_automaton())
+    assert found[:4] == (1_620_000, 360_000, 3, 1_619_998 - 0) and time.process_time() - start < 20
+
+
 def test_phrases_match_brute_force(spark):
     docs = spark.createDataFrame([(i, t, 0.5) for i, t in enumerate(TEXTS)] + [(None, "mit license", 0.5)], "doc_id long, text string, score double")
     rows = scan_licenses(docs).collect()

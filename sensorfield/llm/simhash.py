@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from sensorfield.llm.components import connect
 from sensorfield.llm.texts import measure_texts
+from sensorfield.operators.components import connect
 from sensorfield.session import cut_lineage
 
 SEED = 42
@@ -204,10 +204,10 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, limit: int = 4, id
                      text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` without near copies: of each component the smallest document id stays.
 
-    Rows that share an id count as one document, of which one row stays. Documents without an id
-    cannot be told apart, so they all stay.
+    Rows that share id and text count as one document, of which one row stays; a row with the same id but
+    another text is a document of its own. Documents without an id cannot be told apart, so they all stay.
     """
-    found = near_copies(docs.where(F.col(id_col).isNotNull()), shingle_words, limit, id_col, text_col)
-    kept = found.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns).unionByName(
-        docs.where(F.col(id_col).isNull()))
+    key = F.struct(F.col(id_col).alias("id"), F.unhex(F.md5(F.coalesce(F.col(text_col), F.lit("")))).alias("content"))
+    rows = docs.where(F.col(id_col).isNotNull()).select(key.alias("key"), F.col(text_col).alias("text"), F.struct("*").alias("row"))
+    kept = near_copies(rows, shingle_words, limit, "key", "text").where("key = component_id").select("key")
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*").unionByName(docs.where(F.col(id_col).isNull()))

@@ -75,3 +75,9 @@ def test_rows_without_id_and_empty_table(spark):
     assert sorted(str(r.component_id) for r in near_copies(docs).collect()) == ["4"] * 4
     assert sorted(str(r.doc_id) for r in drop_near_copies(docs).collect()) == ["4", "None", "None"]
     assert near_copies(docs.limit(0)).count() == 0 and drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_a_unique_text_stays_when_ids_repeat(spark):
+    rows = [(1, "a b c d e f"), (1, "one of its own kind entirely"), (1, "a b c d e f"), (2, "a b c d e f"), (3, None), (3, "")]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == [(1, "a b c d e f"), (1, "one of its own kind entirely"), (3, "")]

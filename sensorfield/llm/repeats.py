@@ -98,7 +98,7 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.select(F.struct(*(F.col(c) for c in docs.columns if c != text_col)).alias("row"),
                        F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"),
-                       F.xxhash64(text, F.length(text)).alias("mark"), text.alias("text"))
+                       F.unhex(F.md5(text)).alias("mark"), text.alias("text"))
 
 
 def find_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -119,11 +119,11 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                 held = pa.StructArray.from_arrays([pa.array(hashes, pa.int64()), pa.array(lows, pa.int32()), pa.array(counts, pa.int32())], ["anchor", "low", "windows"])
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.ListArray.from_arrays(ends, held)], names=["id", "mark", "anchors"])
 
-    found = cut_lineage(keyed.mapInArrow(anchors, "id long, mark long, anchors array<struct<anchor:long,low:int,windows:int>>"), spark, "anchors")
+    found = cut_lineage(keyed.mapInArrow(anchors, "id long, mark binary, anchors array<struct<anchor:long,low:int,windows:int>>"), spark, "anchors")
     originals = found.groupBy("mark").agg(F.min("id").alias("original"))
     marked = found.join(originals, "mark")
     places = marked.where(F.col("id") == F.col("original")).select(
-        "id", "mark", F.pmod("mark", F.lit(PARTS)).cast("int").alias("part"), F.inline("anchors"))
+        "id", "mark", F.pmod(F.xxhash64("mark"), F.lit(PARTS)).cast("int").alias("part"), F.inline("anchors"))
     shared = places.groupBy("anchor").agg(
         F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("held"),
         F.expr("bit_or(shiftleft(1L, part))").alias("parts")).where("least < most")
@@ -149,7 +149,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), BUNDLE.types)], schema=BUNDLE)
 
     sent = keyed.join(wanted, ["id", "mark"]).select("id", "mark", "text", "anchors").mapInArrow(
-        bundles, "anchor long, id long, mark long, low int, words binary")
+        bundles, "anchor long, id long, mark binary, low int, words binary")
     sent = cut_lineage(sent.withColumn("bundle", F.xxhash64("words")), spark, "suffix-bundles")
     distinct = sent.groupBy("anchor", "bundle", "words").agg(F.min("id").alias("least"), F.max("id").alias("most"))
 
@@ -176,7 +176,7 @@ def find_repeats(docs: DataFrame, window: int = WINDOW, id_col: str = "doc_id",
     return copies.unionByName(spans.withColumn("copied", F.lit(False)))
 
 
-BUNDLE = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("mark", pa.int64()), ("low", pa.int32()), ("words", pa.binary())])
+BUNDLE = pa.schema([("anchor", pa.int64()), ("id", pa.int64()), ("mark", pa.binary()), ("low", pa.int32()), ("words", pa.binary())])
 
 
 def lowest_ids(table: pa.Table, window: int) -> pa.RecordBatch:

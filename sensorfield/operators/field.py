@@ -12,8 +12,8 @@ Points of one frame that share a position are merged first. Two methods then giv
 
 - exact (no reach): the kernel factorises along lon and lat, so within a group of one frame's
   points the sums at all nodes are two small matrix products, computed with NumPy in
-  ``applyInPandas`` tasks; a frame with many points is split into chunks whose sums Spark adds
-  per node. Every point counts at every node.
+  ``applyInPandas`` tasks; the points of a large frame are dealt over all tasks, and Spark adds the
+  tasks' sums per node. Every point counts at every node.
 - bounded (a reach ``R``): each point is expanded to the nodes within ``R`` by two
   ``explode(sequence(...))`` generators over node indexes, and the sums are a map-side combined
   aggregate per frame and node, so the shuffle carries nodes, not pairs. A point beyond ``R``
@@ -22,7 +22,7 @@ Points of one frame that share a position are merged first. Two methods then giv
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -192,13 +192,16 @@ def spread(points: DataFrame, keys: Sequence[str], reach: float,
 
 
 SUMS_SCHEMA = "ix int, iy int, support double, _wsum double, _min_d2 double"
-# Points handled by one task of the exact method; a key with more is split into chunks.
+# Merged points of one key up to which a single group holds them all; more are dealt over the tasks.
 CHUNK_POINTS = 20_000
+# Keys whose sums one task holds at a time.
+HELD_KEYS = 64
 
 
 def _separable_sums(grid: Grid, kernel: Kernel, keys: list[str]):
-    """Per group of merged points: the exact kernel sums at every node, and the squared distance
-    to the nearest point for nodes within ``max_dist`` (infinite elsewhere).
+    """Two functions over merged points, one for whole groups and one for the parts of large ones. Both give
+    the exact kernel sums at every node, and the squared distance to the nearest point for nodes within
+    ``max_dist`` (infinite elsewhere).
 
     The Gaussian factorises, ``exp(-(dx^2 + dy^2) / 2s^2) = gx * gy``, so the sums over all points
     are two matrix products, ``(gx * w)^T @ gy`` and ``(gx * w * v)^T @ gy``.
@@ -217,7 +220,7 @@ def _separable_sums(grid: Grid, kernel: Kernel, keys: list[str]):
     ky = int(np.ceil(kernel.max_dist / lat_step)) + 1
     keys = list(keys)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def sums(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         lon = pdf["lon"].to_numpy(float)
         lat = pdf["lat"].to_numpy(float)
         w = pdf["_w"].to_numpy(float)
@@ -237,46 +240,60 @@ def _separable_sums(grid: Grid, kernel: Kernel, keys: list[str]):
                 ok = okx & (iy >= 0) & (iy < ny)
                 d2 = (node_lon[ix[ok]] - lon[ok]) ** 2 + (node_lat[iy[ok]] - lat[ok]) ** 2
                 np.minimum.at(near, (ix[ok], iy[ok]), d2)
+        return support, wsum, near
+
+    def rows(key: tuple, support: np.ndarray, wsum: np.ndarray, near: np.ndarray) -> pd.DataFrame:
         ii, jj = np.meshgrid(np.arange(nx), np.arange(ny), indexing="ij")
         out = pd.DataFrame({
             "ix": ii.ravel().astype(np.int32), "iy": jj.ravel().astype(np.int32),
             "support": support.ravel(), "_wsum": wsum.ravel(), "_min_d2": near.ravel(),
         })
-        if int(pdf["_chunks"].iloc[0]) == 1:
-            # The group holds every point of its key, so masked nodes can be left out here.
-            keep = (out["support"] >= min_support) & (out["_min_d2"] <= max_d2)
-            out = out[keep.to_numpy()]
-        for k in reversed(keys):
-            out.insert(0, k, pdf[k].iloc[0])
+        for at, (name, value) in enumerate(zip(keys, key)):
+            out.insert(at, name, value)
         return out
 
-    return run
+    def whole(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        """All points of one key, so masked nodes can be left out here."""
+        out = rows(key, *sums(pdf))
+        return out[((out["support"] >= min_support) & (out["_min_d2"] <= max_d2)).to_numpy()]
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A task's share of large keys, added up before it leaves the task."""
+        held: dict[tuple, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for batch in batches:
+            for key, pdf in batch.groupby(keys):
+                support, wsum, near = sums(pdf)
+                if key in held:
+                    a, b, c = held[key]
+                    held[key] = a + support, b + wsum, np.minimum(c, near)
+                else:
+                    held[key] = support, wsum, near
+            if len(held) > HELD_KEYS:
+                yield from (rows(key, *found) for key, found in held.items())
+                held.clear()
+        yield from (rows(key, *found) for key, found in held.items())
+
+    return whole, partial
 
 
 def _exact_sums(points: DataFrame, keys: list[str], grid: Grid, kernel: Kernel,
                 parts: int | None) -> DataFrame:
-    counts = points.groupBy(*keys).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(CHUNK_POINTS)).cast("long").alias("_chunks"))
+    counts = points.groupBy(*keys).agg((F.count(F.lit(1)) > F.lit(CHUNK_POINTS)).alias("_large"))
     # One row per key: keys are modes and frames, a number set by the parameters.
-    chunked = points.join(F.broadcast(counts), keys).withColumn(
-        "_chunk", F.pmod(F.xxhash64("lon", "lat"), F.col("_chunks")))
+    sized = points.join(F.broadcast(counts), keys)
     # The point table is small but each group's kernel work is large: a fixed partition count
     # keeps adaptive execution from merging all groups into a few tasks, and the grouping below
     # reuses this partitioning without another shuffle.
     parts = parts or points.sparkSession.sparkContext.defaultParallelism * 4
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in points.schema if f.name in keys)
-    run = _separable_sums(grid, kernel, keys)
-
-    def sums_of(groups: DataFrame) -> DataFrame:
-        return groups.repartition(parts, *keys, "_chunk").groupBy(*keys, "_chunk").applyInPandas(
-            run, f"{schema}, {SUMS_SCHEMA}")
-
-    # A key held by one group gets its final sums there; only keys split into chunks add their
-    # chunks per node. The two branches read disjoint groups, so no kernel work runs twice.
-    whole = sums_of(chunked.where(F.col("_chunks") == 1))
-    split = sums_of(chunked.where(F.col("_chunks") > 1)).groupBy(*keys, "ix", "iy").agg(
+    whole, partial = _separable_sums(grid, kernel, keys)
+    schema = f"{schema}, {SUMS_SCHEMA}"
+    # A small key gets its final sums in its group. A large one is added up within each task first, so the rows
+    # shuffled depend on tasks and nodes, not on points. The branches read disjoint keys.
+    small = sized.where("NOT _large").repartition(parts, *keys).groupBy(*keys).applyInPandas(whole, schema)
+    large = sized.where("_large").repartition(parts, *keys, "lon", "lat").mapInPandas(partial, schema).groupBy(*keys, "ix", "iy").agg(
         F.sum("support").alias("support"), F.sum("_wsum").alias("_wsum"), F.min("_min_d2").alias("_min_d2"))
-    return whole.unionByName(split)
+    return small.unionByName(large)
 
 
 def _radius_sums(points: DataFrame, keys: list[str], grid: Grid, kernel: Kernel,
@@ -331,7 +348,7 @@ def field_scale(spark: SparkSession, field: DataFrame, q: float,
     if exact:
         # Field values number at most nodes times frames per mode, whatever the readings, so one
         # task per mode can sort them; that reads the field once, where the bracketed method for
-        # unbounded inputs (``stats.exact_quantile_raw``) needs several passes.
+        # unbounded inputs (``stats.exact_quantile``) needs several passes.
         pos = F.lit(q) * (F.size("_s") - 1)
         lo, hi = F.floor(pos).cast("int"), F.ceil(pos).cast("int")
         a, b = F.get(F.col("_s"), lo), F.get(F.col("_s"), hi)

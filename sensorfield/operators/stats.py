@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorfield import config
@@ -36,95 +37,52 @@ def positive_values(df: DataFrame, value: str) -> DataFrame:
     return df.select(F.col(value).alias("v")).where(is_finite("v") & (F.col("v") > 0))
 
 
-def exact_quantile(values: DataFrame, q: float, floor: float, keys: list[str] | None = None,
-                   accuracy: int = 10_000) -> DataFrame:
-    """Per key (or overall): ``n`` and ``value``, the linearly interpolated ``q``-quantile of ``v``
-    (position ``q * (n - 1)`` among the sorted values), raised to ``floor``; ``floor`` when empty.
-
-    See ``exact_quantile_raw`` for how it is found without sorting every value in one task.
-    """
-    return _keyed_result(values, keys, lambda v, k: exact_quantile_raw(v, q, k, accuracy), floor)
+#: Values that one task may rank at the end of an exact quantile.
+RANKED = 100_000
 
 
-def exact_quantile_raw(values: DataFrame, q: float, keys: list[str], accuracy: int = 10_000,
-                       margin: float | None = None) -> DataFrame:
-    """Per key with values: ``*keys, n, _p``, the exact interpolated ``q``-quantile of ``v``.
+def exact_quantile(values: DataFrame, q: float, accuracy: int = 10_000, ranked: int = RANKED) -> tuple[int, float | None]:
+    """``n`` and the linearly interpolated ``q``-quantile of ``v`` (position ``q * (n - 1)`` among the sorted
+    values), null when there is none.
 
-    1. values are reduced to distinct values with counts, and a mergeable sketch per key gives two
-       values whose ranks lie a few ``n / accuracy`` below and above the wanted ranks (both are
-       map-side combined aggregates);
-    2. only the distinct values between them are ranked, with a running count per key that
-       starts from the number of rows below the bracket, and the two values at ranks
-       ``floor(q (n - 1))`` and ``ceil(q (n - 1))`` are interpolated;
-    3. a key whose bracket misses a wanted rank (the sketch's bound does not hold) is computed
-       from all of its distinct values instead, so the result is exact in every case.
-
-    ``margin`` widens the bracket on each side by that fraction of the rows (default
-    ``4 / accuracy``, twice and more the sketch's bound). Keys must be few (for example field
-    modes): one row per key is broadcast.
+    A bracket around the wanted ranks narrows pass by pass: a mergeable sketch of the values inside it
+    names two closer ones, and their exact ranks tell whether the wanted ones lie between them. A pass
+    leaves a few ``1 / accuracy`` of the values, so few passes do for any number. Once at most ``ranked``
+    distinct values are left, these are ranked exactly; repeated values count as one.
     """
-    keys = list(keys)
-    delta = 4.0 / accuracy if margin is None else margin
-    counted = values.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("_c"))
-    probes = F.array(F.lit(max(q - delta, 0.0)), F.lit(min(q + delta, 1.0)))
-    bounds = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("v", probes, F.lit(accuracy)).alias("_b"),
-    ).select(*keys, "n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
-             (F.lit(q) * (F.col("n") - 1)).alias("_pos"))
-    bounds = bounds.withColumns({"_r0": F.floor("_pos"), "_r1": F.ceil("_pos")})
-    joined = counted.join(F.broadcast(bounds), keys)
-    below = joined.where(F.col("v") < F.col("_lo")).groupBy(*keys).agg(F.sum("_c").alias("_below"))
-    inside = joined.where((F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))).join(
-        F.broadcast(below), keys, "left")
-    upto = Window.partitionBy(*keys).orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn(
-        "_end", F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_c").over(upto)
-    ).withColumn("_start", F.col("_end") - F.col("_c"))
-
-    def at(rank: str) -> Column:
-        hit = (F.col("_start") <= F.col(rank)) & (F.col(rank) < F.col("_end"))
-        return F.max(F.when(hit, F.col("v")))
-
-    picked = ranked.groupBy(*keys, "n", "_pos", "_r0", "_r1").agg(at("_r0").alias("_a"), at("_r1").alias("_b"))
-    interpolated = F.when(F.col("_r0") == F.col("_r1"), F.col("_a")).otherwise(
-        (F.col("_r1") - F.col("_pos")) * F.col("_a") + (F.col("_pos") - F.col("_r0")) * F.col("_b"))
-    found = picked.where(F.col("_a").isNotNull() & F.col("_b").isNotNull()).select(
-        *keys, "n", interpolated.alias("_p"))
-    missed = bounds.join(found.select(*keys), keys, "left_anti").select(*keys)
-    fallback = counted.join(F.broadcast(missed), keys, "left_semi").groupBy(*keys).agg(
-        F.sum("_c").cast("long").alias("n"), F.percentile("v", F.lit(q), F.col("_c")).alias("_p"))
-    return found.unionByName(fallback)
-
-
-def _keyed_result(values: DataFrame, keys: list[str] | None, raw, floor: float) -> DataFrame:
-    """Run a per-key quantile; without keys, return exactly one row, ``n = 0`` when empty."""
-    if keys:
-        return raw(values, list(keys)).select(*keys, "n", _floored(F.col("_p"), floor).alias("value"))
-    one = values.withColumn("_k", F.lit(0))
-    res = raw(one, ["_k"])
-    base = values.sparkSession.range(1).select(F.lit(0).alias("_k"))
-    return base.join(res, "_k", "left").select(
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), _floored(F.col("_p"), floor).alias("value"))
-
-
-def approx_quantile(values: DataFrame, q: float, floor: float, keys: list[str] | None = None,
-                    accuracy: int = 10_000) -> DataFrame:
-    """As ``exact_quantile``, but from a mergeable sketch: the result is one of the values, with a
-    rank error of at most ``n / accuracy``; ``n`` stays exact."""
-    keys = keys or []
-    agg = values.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", F.lit(q), F.lit(accuracy)).alias("_p"),
-    )
-    return agg.select(*keys, "n", _floored(F.col("_p"), floor).alias("value"))
-
-
-def _floored(p: Column, floor: float) -> Column:
-    return F.greatest(F.coalesce(p, F.lit(floor)), F.lit(floor))
+    n = values.count()
+    if not n:
+        return 0, None
+    position = q * (n - 1)
+    wanted = (math.floor(position), math.ceil(position))
+    low, high, below, inside = None, None, 0, n
+    bracket = values
+    while inside > ranked:
+        delta = 4 * max(1.0, inside / accuracy) / inside
+        probes = [min(1.0, max(0.0, (rank - below) / inside + side)) for rank, side in zip(wanted, (-delta, delta))]
+        a, b = bracket.agg(F.percentile_approx("v", F.array(*map(F.lit, probes)), F.lit(accuracy))).first()[0]
+        before, upto = bracket.agg(F.count_if(F.col("v") < a), F.count_if(F.col("v") <= b)).first()
+        # Where the sketch missed a rank, that side of the bracket stays.
+        new_low, new_below = (a, below + before) if below + before <= wanted[0] else (low, below)
+        new_high, new_upto = (b, below + upto) if below + upto > wanted[1] else (high, below + inside)
+        if new_upto - new_below > inside / 2:
+            break  # few distinct values hold most rows, so counting each of them is small work
+        low, high, below, inside = new_low, new_high, new_below, new_upto - new_below
+        bracket = values
+        if low is not None:
+            bracket = bracket.where(F.col("v") >= low)
+        if high is not None:
+            bracket = bracket.where(F.col("v") <= high)
+    ends = F.sum("_c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)) + below
+    counted = bracket.groupBy("v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_end", ends)
+    first, last = counted.agg(*(F.min(F.when(F.col("_end") > rank, F.col("v"))) for rank in wanted)).first()
+    share = position - wanted[0]
+    return n, first if share == 0 else (1 - share) * first + share * last
 
 
 def positive_quantile(df: DataFrame, value: str = "cpm", q: float = config.SERIES_QUANTILE,
                       floor: float = config.SCALE_FLOOR["excess"]) -> DataFrame:
     """One row: ``n`` (finite, positive values of ``value``) and ``value``, their ``q``-quantile,
     at least ``floor``."""
-    return exact_quantile(positive_values(df, value), q, floor)
+    n, found = exact_quantile(positive_values(df, value), q)
+    return df.sparkSession.createDataFrame([(n, floor if found is None else max(found, floor))], "n long, value double")

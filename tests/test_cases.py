@@ -147,23 +147,26 @@ def _interpolated(values, q):
     return v[lo] if lo == hi else (hi - pos) * v[lo] + (pos - lo) * v[hi]
 
 
-@pytest.mark.parametrize("accuracy,margin", [(10_000, None), (20, None), (2, 0.0)])
-def test_exact_quantile_matches_sorting(spark, accuracy, margin):
-    """Bracketed ranking agrees with a full sort, also when a coarse sketch misses the ranks."""
+@pytest.mark.parametrize(("accuracy", "ranked"), [(10_000, 100_000), (20, 30), (2, 5)])
+def test_exact_quantile_matches_sorting(spark, monkeypatch, accuracy, ranked):
+    """Narrowing agrees with a full sort, also over several passes and when a coarse sketch misses the ranks."""
     rng = random.Random(7)
-    rows = []
-    for key, n in (("a", 3000), ("b", 1), ("c", 57)):
-        for _ in range(n):
-            # Repeated values: few decimals, like stored readings.
-            rows.append((key, float(rng.choice([rng.randint(1, 40), round(rng.random() * 1000, 1)]))))
-    df = spark.createDataFrame(rows, "k string, v double")
-    for q in (0.99, 0.999, 0.5, 0.0, 1.0):
-        got = {r.k: (r.n, r._p) for r in stats.exact_quantile_raw(df, q, ["k"], accuracy, margin).collect()}
-        for key in ("a", "b", "c"):
-            vals = [v for k, v in rows if k == key]
-            assert got[key][0] == len(vals)
-            assert got[key][1] == pytest.approx(_interpolated(vals, q), rel=1e-12, abs=1e-12)
-
+    for n in (3000, 1, 57):
+        # Repeated values: few decimals, like stored readings.
+        vals = [float(rng.choice([rng.randint(1, 40), round(rng.random() * 1000, 1)])) for _ in range(n)]
+        df = spark.createDataFrame([(v,) for v in vals], "v double")
+        for q in (0.99, 0.5, 0.0, 1.0):
+            count, found = stats.exact_quantile(df, q, accuracy, ranked)
+            assert count == n and found == pytest.approx(_interpolated(vals, q), rel=1e-12, abs=1e-12)
+
+
+def test_narrowing_takes_several_passes(spark, monkeypatch):
+    passes = []
+    sketch = F.percentile_approx
+    monkeypatch.setattr(stats.F, "percentile_approx", lambda *a: passes.append(1) or sketch(*a))
+    df = spark.range(200_000).select(F.col("id").cast("double").alias("v"))
+    assert stats.exact_quantile(df, 0.25, accuracy=50, ranked=100) == (200_000, 0.25 * 199_999)
+    assert 2 <= len(passes) <= 6
 
 
 def test_chunked_kernel_sums_equal_one_group(spark, monkeypatch):

@@ -62,12 +62,15 @@ def drift_alarms(mobile: DataFrame, cap: float = config.DESPIKE_CAP, slack: floa
         "end_ts", "n", "peak")
 
 
-def hours_heard(static: DataFrame, mobile: DataFrame, start: datetime = config.STUDY_START) -> DataFrame:
-    """Distinct ``source, sensor_id, hour`` of all clean readings; ``hour`` counts clock hours from ``start``."""
-    hour = floor_div(F.timestamp_diff("MICROSECOND", ntz(start), F.col("ts")), micros_of(timedelta(hours=1)))
-    feeds = [rows.select(F.lit(source).alias("source"), "sensor_id", hour.alias("hour"))
-             for source, rows in (("static", static), ("mobile", mobile))]
-    return feeds[0].unionByName(feeds[1]).distinct()
+def hour_of(ts: str, start: datetime = config.STUDY_START) -> Column:
+    """The clock hour that holds a time, counted from ``start``."""
+    return floor_div(F.timestamp_diff("MICROSECOND", ntz(start), F.col(ts)), micros_of(timedelta(hours=1)))
+
+
+def both_feeds(static: DataFrame, mobile: DataFrame) -> DataFrame:
+    """When each sensor was heard: ``source, sensor_id, ts``. Equal ids in both feeds are two sensors."""
+    feeds = [rows.select(F.lit(source).alias("source"), "sensor_id", "ts") for source, rows in (("static", static), ("mobile", mobile))]
+    return feeds[0].unionByName(feeds[1])
 
 
 def silences(heard: Column, hours: int) -> Column:
@@ -86,7 +89,8 @@ def sensor_outages(static: DataFrame, mobile: DataFrame, start: datetime = confi
     """When each sensor fell silent in the ``hours`` clock hours from ``start``: ``source, sensor_id,
     silent_from, silent_to, hours``. A sensor heard only at other times is silent throughout."""
     inside = F.when(F.col("hour").between(0, hours - 1), F.col("hour"))
-    sensors = hours_heard(static, mobile, start).groupBy("source", "sensor_id").agg(F.collect_set(inside).alias("heard"))
+    heard = both_feeds(static, mobile).select("source", "sensor_id", hour_of("ts", start).alias("hour")).distinct()
+    sensors = heard.groupBy("source", "sensor_id").agg(F.collect_set(inside).alias("heard"))
     return sensors.select("source", "sensor_id", F.inline(silences(F.col("heard"), hours))).select(
         "source", "sensor_id", hour_start(F.col("first"), start).alias("silent_from"),
         hour_start(F.col("last") + 1, start).alias("silent_to"), (F.col("last") - F.col("first") + 1).alias("hours"))

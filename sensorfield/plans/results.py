@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorfield import config
 from sensorfield.plans import analyses, fields
-from sensorfield.session import fresh_path
+from sensorfield.session import lasting_path
 from sensorfield.sources import tables as tb
 
 TITLES = {
@@ -22,20 +26,26 @@ TITLES = {
     "field_end_state": "Fields: excess estimate over the last four hours",
 }
 
+#: What is entered of a run: when it finished, and its tables.
+MANIFEST = "finished long, name string, title string, path string, rows long"
+
 
 def write_results(spark: SparkSession, mobile: DataFrame, static: DataFrame, sites: DataFrame,
                   landmarks: DataFrame, groups: DataFrame, out_dir: str) -> DataFrame:
-    """Store the ten result tables below ``out_dir`` and return the stored manifest
-    (``name, title, path, rows``).
+    """Store the ten result tables below ``out_dir`` and return their manifest (``name, title, path, rows``).
 
-    ``out_dir`` must be new. The manifest is written last, so a folder without one is a run that was
-    stopped; a rerun goes to another folder and its manifest takes the earlier one's place. The
-    unclipped field of all frames is stored once and feeds the series, its scales and the peak.
+    Each run writes to a folder of its own and enters its manifest last. The newest complete run holds the
+    current results (``current_results``), so a rerun replaces earlier ones and a stopped run changes
+    nothing. The points and the unclipped field of all frames are stored once and feed all field tables.
     """
-    points = fields.observation_points(mobile, static, sites)
-    field_path = f"{out_dir}/_field_frames"
-    fields.field_frames(points, config.MODES).write.parquet(field_path)
-    field = spark.read.parquet(field_path)
+    run = f"{out_dir}/run-{uuid.uuid4().hex[:12]}"
+
+    def store(name: str, table: DataFrame) -> DataFrame:
+        table.write.parquet(f"{run}/{name}")
+        return spark.read.parquet(f"{run}/{name}")
+
+    points = store("observation_points", fields.observation_points(mobile, static, sites))
+    field = store("field_frames", fields.field_frames(points, config.MODES))
     jobs = {
         "static_timeline": lambda: analyses.static_timeline(static),
         "static_bands": lambda: analyses.static_bands(static),
@@ -50,18 +60,25 @@ def write_results(spark: SparkSession, mobile: DataFrame, static: DataFrame, sit
     }
     entries = []
     for name, build in jobs.items():
-        path = f"{out_dir}/{name}"
-        build().write.parquet(path)
-        entries.append((name, TITLES[name], path, spark.read.parquet(path).count()))
-    manifest = spark.createDataFrame(entries, "name string, title string, path string, rows bigint")
-    manifest.write.parquet(f"{out_dir}/manifest")
-    return spark.read.parquet(f"{out_dir}/manifest")
+        entries.append((time.time_ns(), name, TITLES[name], f"{run}/{name}", store(name, build()).count()))
+    finished = max(entries)[0]
+    manifest = spark.createDataFrame([(finished, *entry[1:]) for entry in entries], MANIFEST)
+    # One file, so that the run is entered as a whole or not at all.
+    manifest.coalesce(1).write.mode("append").parquet(f"{out_dir}/manifest")
+    return current_results(spark, out_dir)
+
+
+def current_results(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The manifest of the newest complete run below ``out_dir``: ``name, title, path, rows``."""
+    manifest = spark.read.schema(MANIFEST).parquet(f"{out_dir}/manifest")
+    newest = manifest.agg(F.max("finished").alias("finished"))
+    return manifest.join(F.broadcast(newest), "finished").select("name", "title", "path", "rows")
 
 
 def write_results_job(spark: SparkSession, root: str) -> DataFrame:
-    """``write_results`` over the stored tables in ``root``, into a new folder below the shared one."""
+    """``write_results`` over the stored tables in ``root``, into the lasting results folder of ``root``."""
     return write_results(
         spark, tb.mobile_readings(spark, root), tb.static_readings(spark, root), tb.sensor_sites(spark, root),
-        tb.landmarks(spark, root), tb.sensor_groups(spark, root), fresh_path(spark, "results"))
+        tb.landmarks(spark, root), tb.sensor_groups(spark, root), lasting_path(spark, "results", root))
 
 

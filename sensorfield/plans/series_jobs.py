@@ -17,7 +17,7 @@ from sensorfield.operators import baselines as bl
 from sensorfield.operators import series as ser
 from sensorfield.operators import stats, tracks
 from sensorfield.operators.joins import attach_location as join_location
-from sensorfield.plans import analyses, comparisons, episodes, summaries
+from sensorfield.plans import analyses, calibration, comparisons, episodes, summaries
 from sensorfield.session import cut_lineage
 from sensorfield.sources import tables as tb
 
@@ -207,6 +207,13 @@ def static_mobile_agreement(spark: SparkSession, root: str) -> DataFrame:
     return cut_lineage(found, spark, "static-mobile-agreement")
 
 
+def counter_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """How much each fixed and mobile counter reads above the others it met."""
+    found = calibration.counter_offsets(
+        tb.static_readings(spark, root), tb.mobile_readings(spark, root), tb.sensor_sites(spark, root))
+    return cut_lineage(found, spark, "counter-offsets")
+
+
 def personal_exposure(spark: SparkSession, root: str) -> DataFrame:
     """The radiation each person met over all the mobile units they carried."""
     return cut_lineage(summaries.personal_exposure(tb.mobile_readings(spark, root)), spark, "personal-exposure")

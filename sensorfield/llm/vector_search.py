@@ -121,16 +121,31 @@ def search_cell(queries: np.ndarray, query_ids: np.ndarray, distances: np.ndarra
 
 
 def reached(data: DataFrame, queries: DataFrame) -> DataFrame:
-    """``data`` (with ``cell``, ``radius``) once for each query group (``home``, ``part``) that may need the vector.
+    """``data`` (with ``cell``, ``radius``) once for each query ``group`` that may need the vector.
 
-    ``queries`` hold ``cell, home, part, distance`` and ``reach``: a vector in the cell can be a result only if its
+    ``queries`` hold ``cell, group, distance`` and ``reach``: a vector in the cell can be a result only if its
     distance from the pivot differs from the query's by ``reach`` at most.
     """
-    spans = queries.groupBy("cell", *(F.col(c).alias(c) for c in ("home", "part"))).agg(
+    spans = queries.groupBy("cell", F.col("group").alias("group")).agg(
         F.min(F.col("distance") - F.col("reach")).alias("low"), F.max(F.col("distance") + F.col("reach")).alias("high"))
     return data.join(broadcast_when_small(spans), "cell").where("radius BETWEEN low AND high").drop("low", "high")
 
 
+def deal_homes(sizes: dict[int, int], space: Space) -> dict[int, tuple[int, int]]:
+    """The first query group of each pivot and its number of groups. Pivots with few queries share a group with
+    others at a similar distance from the first pivot; one with very many has several of its own."""
+    groups, group, held = {}, 0, 0
+    for home in np.argsort(((space.pivots - space.pivots[0]) ** 2).sum(axis=1), kind="stable").tolist():
+        size = sizes.get(home, 0)
+        if held and held + size > GROUP:
+            group, held = group + 1, 0
+        groups[home] = group, max(1, -(-size // GROUP))
+        held += size
+        if size > GROUP:
+            group, held = group + groups[home][1], 0
+    return groups
+
+
 def search(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` best vectors for each query.
 
@@ -170,7 +185,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec
     cells = indexed.groupBy("cell").agg(F.count("*").alias("size"), F.min("radius"), F.max("radius")).collect()
     numbers, inner, outer = (np.array([row[i] for row in cells]) for i in (0, 2, 3))
     settled = cut_lineage(known.where("asked").select("id", "v").mapInArrow(settle, "id long, v array<long>, home int"), spark, "queries")
-    homes = settled.groupBy("home").count().collect()
+    homes = deal_homes({row.home: row["count"] for row in settled.groupBy("home").count().collect()}, space)
 
     def plan(batches):
         """Each query with its first bound and its reach, once for each cell that may hold results."""
@@ -187,12 +202,13 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec
                 [c.take(rows) for c in batch.columns] + [pa.array(x) for x in (bounds[rows], reach[rows], numbers[at].astype(np.int32), near[rows, at])],
                 names=["id", "v", "home", "bound", "reach", "cell", "distance"])
 
-    def parts(sizes: dict[int, int], size: int, by: str) -> Column:
-        return F.create_map(*(F.lit(x) for key, n in sizes.items() for x in (key, -(-n // size))))[F.col(by)]
+    def looked_up(numbers: dict[int, int], by: str) -> Column:
+        return F.create_map(*(F.lit(x) for pair in numbers.items() for x in pair))[F.col(by)]
 
-    shards = parts({row.cell: row.size for row in cells}, SHARD, "cell")
+    shards = looked_up({row.cell: -(-row.size // SHARD) for row in cells}, "cell")
+    first, count = (looked_up({home: found[i] for home, found in homes.items()}, "home") for i in (0, 1))
     planned = settled.mapInArrow(plan, "id long, v array<long>, home int, bound long, reach double, cell int, distance double").withColumn(
-        "part", F.pmod(F.xxhash64("id"), parts({row.home: row["count"] for row in homes}, GROUP, "home")).cast("int"))
+        "group", first + F.pmod(F.xxhash64("id"), count).cast("int"))
     queries = planned.withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
     data = reached(indexed.withColumn("shard", F.pmod(F.xxhash64("id"), shards).cast("int")), planned)
 
@@ -210,7 +226,7 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec
                 found.append(pa.table({"query_id": own[rows], "vec_id": best_ids[rows, places], "score": best[rows, places]}))
         return pa.concat_tables(found)
 
-    keys = ["cell", "shard", "home", "part"]
+    keys = ["cell", "shard", "group"]
     found = queries.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInArrow(visit, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -50,7 +50,7 @@ def test_vectors_go_only_to_groups_that_reach_them(spark, monkeypatch):
 
     def counted(data, queries):
         out = reached(data, queries)
-        sent.append((data.count(), queries.select("home", "part").distinct().count(), out.count()))
+        sent.append((data.count(), queries.select("group").distinct().count(), out.count()))
         return out
 
     monkeypatch.setattr(vector_search, "reached", counted)
@@ -60,7 +60,7 @@ def test_vectors_go_only_to_groups_that_reach_them(spark, monkeypatch):
     data = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert sorted(map(tuple, search(data, F.col("vec_id") % 7 == 0, 10).collect())) == sorted(slow(rows, 10))
     (size, groups, copies), = sent
-    assert groups >= 20 and copies < size * groups / 4
+    assert groups >= 10 and copies < size * groups / 4
 
 
 def test_rows_that_share_an_id_are_one_vector(spark):

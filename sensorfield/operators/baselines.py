@@ -40,6 +40,31 @@ def pooled_baseline(df: DataFrame, cutoff: datetime = config.MOBILE_CUTOFF) -> D
     )
 
 
+def sensor_sums(df: DataFrame, cutoff: datetime) -> DataFrame:
+    """Per sensor, sum and count of its readings before ``cutoff`` and of all its readings:
+    ``sensor_id, early_sum, early_n, all_sum, all_n``.
+
+    The row leaves through a generator, which keeps all its columns together. So Spark sees one and the
+    same aggregate wherever the sums are used, and runs it once for all uses in a plan.
+    """
+    early = F.when(F.col("ts") < ntz(cutoff), F.col("cpm"))
+    sums = df.groupBy("sensor_id").agg(
+        F.sum(early).alias("early_sum"), F.count(early).alias("early_n"),
+        F.sum("cpm").alias("all_sum"), F.count("cpm").alias("all_n"))
+    return sums.select(F.inline(F.array(F.struct("*"))))
+
+
+def with_pooled_fallback(df: DataFrame, clean: DataFrame, cutoff: datetime, bounded: bool = False) -> DataFrame:
+    """Add ``baseline``: the sensor's mean before ``cutoff``, or where it is absent or zero the mean of
+    all sensors' rows before ``cutoff``, else of all rows. Reads ``clean`` once for both."""
+    sums = sensor_sums(clean, cutoff)
+    own = sums.where("early_n > 0").select("sensor_id", (F.col("early_sum") / F.col("early_n")).alias("baseline"))
+    total = sums.agg(*(F.sum(c).alias(c) for c in ("early_sum", "early_n", "all_sum", "all_n")))
+    pooled = total.select(F.when(F.col("early_n") > 0, F.col("early_sum") / F.col("early_n")).when(
+        F.col("all_n") > 0, F.col("all_sum") / F.col("all_n")).alias("baseline"))
+    return attach_baseline(df, own, pooled, bounded=bounded)
+
+
 def early_pooled_mean(df: DataFrame, cutoff: datetime) -> DataFrame:
     """One row: ``baseline``, the mean of all rows before ``cutoff``, null when none is early."""
     return df.agg(F.avg(F.when(F.col("ts") < ntz(cutoff), F.col("cpm"))).alias("baseline"))

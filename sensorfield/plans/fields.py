@@ -48,22 +48,13 @@ def with_modes(df: DataFrame, deadband: float, weight: float) -> DataFrame:
         F.col("_m.value").alias("value")).drop("_m")
 
 
-def baseline_with_pooled_fallback(rows: DataFrame, clean: DataFrame, cutoff: datetime,
-                                  bounded: bool) -> DataFrame:
-    """Attach each sensor's mean before ``cutoff``; where absent or zero, the feed's pooled level
-    (mean of rows before the cutoff, else of all rows), both from the unthinned ``clean`` rows."""
-    own = bl.sensor_baseline(clean, cutoff).select("sensor_id", "baseline")
-    pooled = bl.pooled_baseline(clean, cutoff).select("baseline")
-    return bl.attach_baseline(rows, own, pooled, bounded=bounded)
-
-
 def observation_value(mobile: DataFrame, cutoff: datetime = config.MOBILE_CUTOFF,
                       deadband: float = config.MOBILE_DEADBAND,
                       weight: float = config.MOBILE_WEIGHT) -> DataFrame:
     """Each clean mobile reading in both modes: ``seq, sensor_id, mode, baseline, obs_weight,
     value``."""
     rows = mobile.select("seq", "sensor_id", "ts", "cpm")
-    with_base = baseline_with_pooled_fallback(rows, mobile, cutoff, bounded=True)
+    with_base = bl.with_pooled_fallback(rows, mobile, cutoff, bounded=True)
     return with_modes(with_base, deadband, weight).select(
         "seq", "sensor_id", "mode", "baseline", "obs_weight", "value")
 
@@ -73,11 +64,11 @@ def observation_points(mobile: DataFrame, static: DataFrame, sites: DataFrame,
     """The field input: thinned static and mobile readings with positions, baselines, weights and
     values in both modes. Static rows take each clean site of their counter after thinning."""
     m = ser.thin_minmax(mobile.select("seq", "ts", "sensor_id", "lon", "lat", "cpm"), width)
-    m = baseline_with_pooled_fallback(m, mobile, config.MOBILE_CUTOFF, bounded=True)
+    m = bl.with_pooled_fallback(m, mobile, config.MOBILE_CUTOFF, bounded=True)
     m = with_modes(m, config.MOBILE_DEADBAND, config.MOBILE_WEIGHT).withColumn("source", F.lit("mobile"))
     s = ser.thin_minmax(static.select("seq", "ts", "sensor_id", "cpm"), width)
     s = attach_location(s, sites)
-    s = baseline_with_pooled_fallback(s, static, config.STATIC_CUTOFF, bounded=False)
+    s = bl.with_pooled_fallback(s, static, config.STATIC_CUTOFF, bounded=False)
     s = with_modes(s, config.STATIC_DEADBAND, config.STATIC_WEIGHT).withColumn("source", F.lit("static"))
     return s.select(*POINT_COLUMNS).unionByName(m.select(*POINT_COLUMNS))
 

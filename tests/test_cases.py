@@ -111,6 +111,21 @@ def test_observation_values(spark):
     assert [s[(i, "excess")] for i in range(3)] == [7.5, 1.5, 0.0]
 
 
+@pytest.mark.parametrize(("readings", "expected"), [
+    # Sensor 2 is silent early and sensor 3 averages zero: both take the mean of all early rows.
+    ([(1, 1, 10.0), (1, 9, 90.0), (2, 9, 50.0), (3, 1, 5.0), (3, 2, -5.0)], {1: 10.0, 2: 10 / 3, 3: 10 / 3}),
+    # Nobody is heard early: the mean of all rows.
+    ([(1, 9, 10.0), (2, 9, 20.0)], {1: 15.0, 2: 15.0}),
+    ([], {}),
+])
+def test_baselines_with_pooled_fallback(spark, readings, expected):
+    rows = [(sensor, datetime(2020, 4, 6, hour), cpm) for sensor, hour, cpm in readings]
+    df = spark.createDataFrame(rows, "sensor_id long, ts timestamp_ntz, cpm double")
+    found = bl.with_pooled_fallback(df, df, datetime(2020, 4, 6, 6)).collect()
+    assert len(found) == len(rows)
+    assert {r.sensor_id: r.baseline for r in found} == pytest.approx(expected)
+
+
 def test_log_safe_and_severity(spark):
     df = spark.createDataFrame([(-3.0,), (0.0,), (0.05,), (2.0,)], "cpm double")
     assert [r.cpm_log for r in ser.with_log_safe(df).collect()] == [0.1, 0.1, 0.05, 2.0]

@@ -71,3 +71,14 @@ def test_quarantine_holds_each_dropped_line_with_its_text(spark, sf001):
     joined = quarantine.join(lines, "line_id")
     assert joined.count() == quarantine.count()
     assert joined.where(~F.col("text").eqNullSafe(F.col("_text"))).count() == 0
+
+
+@pytest.mark.parametrize(("job", "scans"), [
+    (field_jobs.observation_value, 2), (field_jobs.observation_points, 5), (ingest_jobs.reject_report, 3)])
+def test_tables_are_not_scanned_more_often_than_needed(spark, sf001, job, scans):
+    # Without adaptive execution the plan shows beforehand which shuffles are used twice.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert plan(job(spark, sf001)).count("FileScan parquet") == scans
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")

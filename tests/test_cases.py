@@ -6,6 +6,7 @@ import math
 import random
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -261,3 +262,15 @@ def test_pieces_match_plain_windows(spark):
             assert math.isclose(row.s, es, abs_tol=1e-9) and row.r == er
             assert (row._prev.lon if row._prev is not None else None) == ep
             assert row._first == (er == 1)
+
+
+def test_kernel_sums_leave_a_task_once_per_frame():
+    """A task that gets many frames in small batches hands over each frame's nodes once, not once per batch."""
+    grid, frames = fo.Grid.over(nx=5, ny=4), 100
+    run = fo._separable_sums(grid, fo.Kernel(), ["mode", "frame"])
+    points = pd.DataFrame({"mode": "raw", "frame": [f for f in range(frames) for _ in range(3)], "lon": grid.lon_min,
+                           "lat": grid.lat_min, "_w": 1.0, "_wv": 2.0})
+    found = pd.concat(run(points.iloc[at:at + 7] for at in range(0, len(points), 7)))
+    assert len(found) == frames * grid.size
+    corner = found[(found["ix"] == 0) & (found["iy"] == 0)]
+    assert corner["support"].tolist() == [3.0] * frames and corner["_min_d2"].tolist() == [0.0] * frames

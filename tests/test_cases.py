@@ -274,3 +274,14 @@ def test_kernel_sums_leave_a_task_once_per_frame():
     assert len(found) == frames * grid.size
     corner = found[(found["ix"] == 0) & (found["iy"] == 0)]
     assert corner["support"].tolist() == [3.0] * frames and corner["_min_d2"].tolist() == [0.0] * frames
+
+
+def test_points_count_only_at_nodes_within_reach():
+    """With a reach, a far node gets nothing from a point, not even what the kernel leaves there."""
+    grid, reach = fo.Grid.over(), 2.0
+    kernel = fo.Kernel().with_reach(reach)
+    point = pd.DataFrame({"frame": [0], "lon": [grid.lon_min + 0.1], "lat": [grid.lat_min + 0.1], "_w": [1.0], "_wv": [5.0]})
+    found = pd.concat(fo._separable_sums(grid, kernel, ["frame"])(iter([point])))
+    d2 = ((grid.lon_min + found["ix"] * grid.lon_span / (grid.nx - 1) - point["lon"][0]) ** 2
+          + (grid.lat_min + found["iy"] * grid.lat_span / (grid.ny - 1) - point["lat"][0]) ** 2)
+    assert ((found["support"] > 0) == (d2 <= kernel.reach ** 2)).all() and (found["support"] > 0).sum() > 50

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from sensorfield import config
 from sensorfield.config import Box
 from sensorfield.functions.time import bin_start
 from sensorfield.functions.values import stripped
+from sensorfield.session import cut_lineage
 
 
 def personal_exposure(mobile: DataFrame, missing: Sequence[str] = config.NO_PERSON) -> DataFrame:
@@ -39,7 +41,7 @@ def map_tiles(mobile: DataFrame, zooms: int = config.TILE_ZOOMS, box: Box = conf
     mean_cpm, peak_cpm, peak_seq``.
 
     Zoom z cuts the box into 2^z by 2^z tiles. Readings are read once and summed per unit in the smallest
-    tiles; a larger tile's numbers are halved tile numbers, so all other zooms come from these sums.
+    tiles; a larger tile's numbers are halved tile numbers, so each zoom comes from the sums of the next one.
     """
     side = 2 ** zooms
 
@@ -52,10 +54,12 @@ def map_tiles(mobile: DataFrame, zooms: int = config.TILE_ZOOMS, box: Box = conf
         F.to_date("ts").alias("day"), "sensor_id").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("cpm") >= F.lit(threshold)).alias("hot"),
         F.sum("cpm").alias("total"), peak.alias("peak"))
-    every = smallest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(zooms)))).withColumns({
-        c: F.expr(f"shiftright({c}, {zooms} - zoom)") for c in ("x", "y")})
     sums = [F.sum("n").alias("n"), F.sum("hot").alias("hot"), F.sum("total").alias("total"), F.min("peak").alias("peak")]
-    tiles = every.groupBy("zoom", "x", "y", "day", "sensor_id").agg(*sums).groupBy("zoom", "x", "y", "day").agg(
-        F.count(F.lit(1)).alias("units"), *sums)
+    every, units = [], smallest
+    for zoom in range(zooms, -1, -1):
+        units = cut_lineage(units, mobile.sparkSession, "tile-units")
+        every.append(units.groupBy(F.lit(zoom).alias("zoom"), "x", "y", "day").agg(F.count(F.lit(1)).alias("units"), *sums))
+        units = units.groupBy(*(F.shiftright(c, 1).alias(c) for c in ("x", "y")), "day", "sensor_id").agg(*sums)
+    tiles = reduce(DataFrame.unionByName, every)
     return tiles.select("zoom", "x", "y", "day", "n", "units", "hot", (F.col("total") / F.col("n")).alias("mean_cpm"),
                         F.col("peak.cpm").alias("peak_cpm"), F.col("peak.seq").alias("peak_seq"))

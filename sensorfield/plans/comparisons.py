@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorfield import config
 from sensorfield.functions.time import bin_start
 from sensorfield.operators.field import Grid
-from sensorfield.operators.joins import broadcast_when_small
+from sensorfield.operators.joins import attach_location
 
 
 def unit_excess(mobile: DataFrame, grid: Grid | None = None) -> DataFrame:
@@ -29,21 +33,51 @@ def unit_excess(mobile: DataFrame, grid: Grid | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("meetings"), F.sum("n").alias("readings"), F.median(F.col("mean") - others).alias("excess"))
 
 
-def near_sites(mobile: DataFrame, sites: DataFrame, radius: float) -> DataFrame:
-    """Each reading with every site (``site, site_lon, site_lat``) within ``radius``, bound included.
+def passing_readings(radius: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    """A function from the counters and the merged mobile readings of one tile and hour to the counters that
+    readings lie near, each with count, units, mean and deviation of these readings."""
+    r2 = round(radius * radius, 12)
+
+    def compare(counters: pd.DataFrame, readings: pd.DataFrame) -> pd.DataFrame:
+        # In the order of units, their number is that of the changes between neighbours.
+        readings = readings.sort_values("unit")
+        lon, lat, unit, n, mean, spread = (readings[c].to_numpy() for c in ("lon", "lat", "unit", "n", "mean", "spread"))
+        found = []
+        for at, (x, y) in enumerate(zip(counters["lon"], counters["lat"])):
+            near = np.flatnonzero((lon - x) ** 2 + (lat - y) ** 2 <= r2)
+            if len(near):
+                count = n[near].sum()
+                middle = (n[near] * mean[near]).sum() / count
+                squares = (spread[near] + n[near] * (mean[near] - middle) ** 2).sum()
+                found.append((at, count, 1 + np.count_nonzero(np.diff(unit[near])), middle, np.sqrt(squares / max(count - 1, 1))))
+        at, *columns = zip(*found) if found else [()] * 5
+        return counters.iloc[list(at)].drop(columns=["_tx", "_ty"]).assign(
+            **dict(zip(("mobile_n", "mobile_units", "mobile_mean", "mobile_std"), columns)))
+
+    return compare
 
-    Readings and sites meet in square cells a little wider than the radius: a site lies in its own cell
-    and the eight around it, a reading in one. So the join has a key, and only near pairs are tested.
+
+def near_counters(mobile: DataFrame, counters: DataFrame, radius: float) -> DataFrame:
+    """Each counter and hour (``lon, lat, bin_start`` and more) with the mobile readings within ``radius``, bound
+    included: adds ``mobile_n, mobile_units, mobile_mean, mobile_std``.
+
+    Both meet in square tiles per hour. A counter lies in one tile, and a reading is also sent to the tiles it
+    is within ``radius`` of, so its copies do not grow with the number of counters. Readings of a parked unit
+    are merged first.
     """
-    width = radius * 1.01
-    cell = lambda c: F.floor(F.col(c) / F.lit(width))
-    around = F.sequence(F.lit(-1), F.lit(1))
-    reach = sites.withColumn("_dx", F.explode(around)).withColumn("_dy", F.explode(around)).select(
-        F.col("sensor_id").alias("site"), F.col("lon").alias("site_lon"), F.col("lat").alias("site_lat"),
-        (cell("lon") + F.col("_dx")).alias("_cx"), (cell("lat") + F.col("_dy")).alias("_cy"))
-    dx, dy = F.col("lon") - F.col("site_lon"), F.col("lat") - F.col("site_lat")
-    return mobile.withColumns({"_cx": cell("lon"), "_cy": cell("lat")}).join(
-        broadcast_when_small(reach), ["_cx", "_cy"]).where(dx * dx + dy * dy <= F.lit(round(radius * radius, 12))).drop("_cx", "_cy")
+    width = 4 * radius
+    tile = lambda c, shift=0.0: F.floor((F.col(c) + F.lit(shift)) / F.lit(width))
+    reach = radius * 1.01
+    hour = bin_start("ts", config.BAND_BIN).alias("bin_start")
+    merged = mobile.groupBy(hour, F.col("sensor_id").alias("unit"), "lon", "lat").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("cpm").alias("mean"), (F.var_pop("cpm") * F.count(F.lit(1))).alias("spread"))
+    sent = merged.withColumn("_tx", F.explode(F.sequence(tile("lon", -reach), tile("lon", reach)))).withColumn(
+        "_ty", F.explode(F.sequence(tile("lat", -reach), tile("lat", reach))))
+    placed = counters.withColumns({"_tx": tile("lon"), "_ty": tile("lat")})
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in counters.schema)
+    keys = ["bin_start", "_tx", "_ty"]
+    return placed.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInPandas(
+        passing_readings(radius), f"{schema}, mobile_n long, mobile_units long, mobile_mean double, mobile_std double")
 
 
 def _band(prefix: str, z: float) -> dict:
@@ -61,11 +95,8 @@ def static_mobile_agreement(static: DataFrame, mobile: DataFrame, sites: DataFra
     hour = bin_start("ts", config.BAND_BIN).alias("bin_start")
     fixed = static.groupBy("sensor_id", hour).agg(
         F.count(F.lit(1)).alias("static_n"), F.avg("cpm").alias("static_mean"), F.stddev_samp("cpm").alias("static_std"))
-    near = near_sites(mobile.select("ts", "sensor_id", "lon", "lat", "cpm"), sites, radius)
-    passing = near.groupBy(F.col("site").alias("sensor_id"), F.col("site_lon").alias("lon"), F.col("site_lat").alias("lat"), hour).agg(
-        F.count(F.lit(1)).alias("mobile_n"), F.count_distinct("sensor_id").alias("mobile_units"),
-        F.avg("cpm").alias("mobile_mean"), F.stddev_samp("cpm").alias("mobile_std"))
-    both = passing.join(fixed, ["sensor_id", "bin_start"]).withColumns(_band("static_", z) | _band("mobile_", z))
+    passing = near_counters(mobile, attach_location(fixed, sites), radius)
+    both = passing.withColumns(_band("static_", z) | _band("mobile_", z))
     agree = (F.col("static_ci0") <= F.col("mobile_ci1")) & (F.col("mobile_ci0") <= F.col("static_ci1"))
     return both.select("sensor_id", "lon", "lat", "bin_start", "static_n", "static_mean", "static_ci0", "static_ci1",
                        "mobile_n", "mobile_units", "mobile_mean", "mobile_ci0", "mobile_ci1", agree.alias("agree"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from datetime import datetime, timedelta
+from statistics import mean, stdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -77,6 +78,25 @@ def test_unit_excess_leaves_the_unit_out(spark):
         1: (1, 2, 25.0), 2: (1, 1, -20.0), 3: (1, 1, -5.0)}
 
 
+def test_near_readings_match_a_loop(spark):
+    rng = random.Random(5)
+    place = lambda: (round(rng.uniform(-119.95, -119.8), 3), round(rng.uniform(0.05, 0.15), 3))
+    counters = [(i, at(h), *place()) for i in range(12) for h in (1, 2)]
+    parked = [place() for _ in range(60)]
+    rows = [(i, at(rng.choice((1, 2)), rng.randrange(60)), rng.randrange(1, 9), rng.randrange(90), *rng.choice(parked)) for i in range(300)]
+    table = spark.createDataFrame(counters, "sensor_id long, bin_start timestamp_ntz, lon double, lat double")
+    found = comparisons.near_counters(mobile(spark, rows), table, 0.018).collect()
+    expected = {}
+    for c in counters:
+        near = [r for r in rows if r[1].hour == c[1].hour and (r[4] - c[2]) ** 2 + (r[5] - c[3]) ** 2 <= 0.000324]
+        if near:
+            cpms = [r[3] for r in near]
+            expected[c] = (len(near), len({r[2] for r in near}), mean(cpms), stdev(cpms) if len(near) > 1 else 0)
+    assert len(found) == len(expected) > 5
+    for r in found:
+        assert tuple(r)[4:] == pytest.approx(expected[tuple(r)[:4]])
+
+
 def test_exposure_of_one_person_under_several_spellings(spark):
     # Made-up user handles for the test.
     rows = mobile(spark, [(0, at(1), 1, 10, -119.9, 0.1, " Zoë "), (1, at(1, 9), 2, 30, -119.9, 0.1, "ZOË"),

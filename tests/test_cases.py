@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from datetime import datetime, timedelta
+from itertools import groupby
 
 import pandas as pd
 import pytest
@@ -17,7 +18,7 @@ from sensorfield.operators import field as fo
 from sensorfield.operators import pieces
 from sensorfield.operators import series as ser
 from sensorfield.operators import stats, tracks
-from sensorfield.plans import analyses, fields
+from sensorfield.plans import analyses, field_jobs, fields
 
 MOBILE = "seq long, ts timestamp_ntz, sensor_id long, lon double, lat double, cpm double, user_id string"
 T0 = datetime(2020, 4, 6, 0, 0, 0)
@@ -285,3 +286,11 @@ def test_points_count_only_at_nodes_within_reach():
     d2 = ((grid.lon_min + found["ix"] * grid.lon_span / (grid.nx - 1) - point["lon"][0]) ** 2
           + (grid.lat_min + found["iy"] * grid.lat_span / (grid.ny - 1) - point["lat"][0]) ** 2)
     assert ((found["support"] > 0) == (d2 <= kernel.reach ** 2)).all() and (found["support"] > 0).sum() > 50
+
+
+def test_neighbour_pairs_of_one_position_stand_together(spark, tmp_path):
+    places = [(-119.9, 0.1), (-119.8, 0.05), (-119.85, 0.12)]
+    mobile(spark, [(i, at(11, i, day=8), 1 + i, 20, *places[i % 3]) for i in range(30)]).write.parquet(f"{tmp_path}/mobile_readings.parquet")
+    seqs = [r.seq for r in field_jobs.grid_neighbours(spark, str(tmp_path)).select("seq").collect()]
+    runs = [seq % 3 for seq, _ in groupby(seqs)]
+    assert len(runs) == 30 and len(list(groupby(runs))) == 3

@@ -41,15 +41,15 @@ def passing_readings(radius: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd
     def compare(counters: pd.DataFrame, readings: pd.DataFrame) -> pd.DataFrame:
         # In the order of units, their number is that of the changes between neighbours.
         readings = readings.sort_values("unit")
-        lon, lat, unit, n, mean, spread = (readings[c].to_numpy() for c in ("lon", "lat", "unit", "n", "mean", "spread"))
+        lon, lat, unit, n, total, spread = (readings[c].to_numpy() for c in ("lon", "lat", "unit", "n", "total", "spread"))
         found = []
         for at, (x, y) in enumerate(zip(counters["lon"], counters["lat"])):
             near = np.flatnonzero((lon - x) ** 2 + (lat - y) ** 2 <= r2)
             if len(near):
                 count = n[near].sum()
-                middle = (n[near] * mean[near]).sum() / count
-                squares = (spread[near] + n[near] * (mean[near] - middle) ** 2).sum()
-                found.append((at, count, 1 + np.count_nonzero(np.diff(unit[near])), middle, np.sqrt(squares / max(count - 1, 1))))
+                mean = total[near].sum() / count
+                squares = (spread[near] + n[near] * (total[near] / n[near] - mean) ** 2).sum()
+                found.append((at, count, 1 + np.count_nonzero(np.diff(unit[near])), mean, np.sqrt(squares / max(count - 1, 1))))
         at, *columns = zip(*found) if found else [()] * 5
         return counters.iloc[list(at)].drop(columns=["_tx", "_ty"]).assign(
             **dict(zip(("mobile_n", "mobile_units", "mobile_mean", "mobile_std"), columns)))
@@ -70,7 +70,7 @@ def near_counters(mobile: DataFrame, counters: DataFrame, radius: float) -> Data
     reach = radius * 1.01
     hour = bin_start("ts", config.BAND_BIN).alias("bin_start")
     merged = mobile.groupBy(hour, F.col("sensor_id").alias("unit"), "lon", "lat").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("cpm").alias("mean"), (F.var_pop("cpm") * F.count(F.lit(1))).alias("spread"))
+        F.count(F.lit(1)).alias("n"), F.sum("cpm").alias("total"), (F.var_pop("cpm") * F.count(F.lit(1))).alias("spread"))
     sent = merged.withColumn("_tx", F.explode(F.sequence(tile("lon", -reach), tile("lon", reach)))).withColumn(
         "_ty", F.explode(F.sequence(tile("lat", -reach), tile("lat", reach))))
     placed = counters.withColumns({"_tx": tile("lon"), "_ty": tile("lat")})

@@ -30,13 +30,16 @@ def static_timeline(static: DataFrame, width: timedelta = config.STATIC_TIMELINE
 
 
 def mobile_timeline(mobile: DataFrame, width: timedelta = config.MOBILE_TIMELINE_BIN,
-                    cap: float = config.DESPIKE_CAP) -> DataFrame:
+                    cap: float = config.DESPIKE_CAP, thinned: DataFrame | None = None) -> DataFrame:
     """Thinned mobile timelines with spikes removed after thinning: ``seq, sensor_id, ts, cpm``.
 
-    A bin whose maximum is a spike loses that row; its runner-up does not replace it.
+    A bin whose maximum is a spike loses that row; its runner-up does not replace it. Pass ``thinned``
+    to reuse readings that are stored thinned to ``width``.
     """
-    thinned = ser.thin_minmax(mobile.select("seq", "sensor_id", "ts", "cpm"), width)
-    return ser.despike(thinned, cap)
+    columns = ("seq", "sensor_id", "ts", "cpm")
+    if thinned is None:
+        thinned = ser.thin_minmax(mobile.select(*columns), width)
+    return ser.despike(thinned.select(*columns), cap)
 
 
 def mobile_drift(mobile: DataFrame, width: timedelta = config.MOBILE_DRIFT_BIN,
@@ -104,8 +107,8 @@ MAP_COLUMNS = ("layer", "sensor_id", "seq", "ts", "lon", "lat", "cpm", "severity
 
 def map_features(mobile: DataFrame, sites: DataFrame, landmarks: DataFrame,
                  width: timedelta = config.MOBILE_TIMELINE_BIN,
-                 threshold: float = config.HOTSPOT_THRESHOLD) -> DataFrame:
-    """One map feature table with a ``layer`` tag:
+                 threshold: float = config.HOTSPOT_THRESHOLD, thinned: DataFrame | None = None) -> DataFrame:
+    """One map feature table with a ``layer`` tag (pass ``thinned`` to reuse readings thinned to ``width``):
 
     - ``trajectory``: each sensor's position-change rows, labelled with the sensor's label;
     - ``hotspot``: thinned rows at or above ``threshold``, scored by severity and labelled;
@@ -118,7 +121,9 @@ def map_features(mobile: DataFrame, sites: DataFrame, landmarks: DataFrame,
         .join(labels, "sensor_id")
         .withColumn("layer", F.lit("trajectory"))
     )
-    hot = ser.hotspots(ser.thin_minmax(mobile.drop("user_id"), width), threshold)
+    if thinned is None:
+        thinned = ser.thin_minmax(mobile.drop("user_id"), width)
+    hot = ser.hotspots(thinned, threshold)
     hot = ser.with_severity(hot).join(labels, "sensor_id").withColumn("layer", F.lit("hotspot"))
     site = sites.select(
         F.lit("site").alias("layer"), "sensor_id", "lon", "lat",

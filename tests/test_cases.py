@@ -49,6 +49,16 @@ def test_thin_minmax_ties(spark):
     assert sorted(r.seq for r in again.collect()) == kept
 
 
+def test_stored_thinned_readings_serve_the_timeline_and_the_map(spark):
+    rows = mobile(spark, [(i, at(1, 0, 2 * i), 1 + i % 2, c) for i, c in enumerate([50, 2000, 40, 3000, 45, 1000, 99, 5000] * 3)])
+    thinned = ser.thin_minmax(rows.drop("user_id"), timedelta(seconds=30))
+    sites = spark.createDataFrame([], "sensor_id long, lon double, lat double")
+    landmarks = spark.createDataFrame([], "label string, kind string, lon double, lat double")
+    for build in (analyses.mobile_timeline, lambda m, **kept: analyses.map_features(m, sites, landmarks, **kept)):
+        plain, reused = (sorted(map(str, build(rows, **kept).collect())) for kept in ({}, {"thinned": thinned}))
+        assert plain == reused and plain
+
+
 def test_thin_trajectory_returns(spark):
     a, b = (-119.9, 0.1), (-119.8, 0.12)
     pos = [a, a, b, b, a]

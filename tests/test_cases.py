@@ -287,6 +287,25 @@ def test_kernel_sums_leave_a_task_once_per_frame():
     assert corner["support"].tolist() == [3.0] * frames and corner["_min_d2"].tolist() == [0.0] * frames
 
 
+def test_overlapping_frames_sum_each_point_once(spark, monkeypatch):
+    """A point in several frames goes through the kernel once, and every frame still counts it."""
+    rng, frames, grid = random.Random(5), fo.Frames(), fo.Grid.over(nx=30, ny=20)
+    rows = [("raw", at(0) + timedelta(minutes=rng.randrange(-150, 600)), grid.lon_min + 0.1 + rng.random() * 0.02,
+             grid.lat_min + 0.1 + rng.random() * 0.02, 1.0, float(rng.randint(0, 90))) for _ in range(300)]
+    rows += [("raw", at(3), grid.lon_min + 0.1, grid.lat_min + 0.1, 1.0, 7.0)]  # on the edge of two frames
+    pts = spark.createDataFrame(rows, "mode string, ts timestamp_ntz, lon double, lat double, obs_weight double, value double")
+
+    def rows_of(field):
+        return field.toPandas().sort_values(["frame", "ix", "iy"]).reset_index(drop=True)
+
+    expected = rows_of(fo.kernel_field(fo.assign_frames(pts, frames), ["mode", "frame"], grid, fo.Kernel()))
+    summed, part_sums = [], fo._part_sums
+    monkeypatch.setattr(fo, "_part_sums", lambda points, *a: summed.append(points.count()) or part_sums(points, *a))
+    found = rows_of(fo.kernel_field(pts, ["mode"], grid, fo.Kernel(), frames=frames))
+    pd.testing.assert_frame_equal(found, expected, rtol=1e-9, atol=1e-12)
+    assert len(found) > 100 and summed[0] <= len(rows)
+
+
 def test_points_count_only_at_nodes_within_reach():
     """With a reach, a far node gets nothing from a point, not even what the kernel leaves there."""
     grid, reach = fo.Grid.over(), 2.0

@@ -306,6 +306,15 @@ def test_overlapping_frames_sum_each_point_once(spark, monkeypatch):
     assert len(found) > 100 and summed[0] <= len(rows)
 
 
+def test_peak_runs_the_kernel_once(spark):
+    """The scale and the clipped peaks come from stored peaks, not from two runs of the field."""
+    points = spark.createDataFrame([("excess", at(1), -119.9, 0.1, 1.0, 50.0)],
+                                   "mode string, ts timestamp_ntz, lon double, lat double, obs_weight double, value double")
+    peak = fields.field_peak(spark, points)
+    assert peak.inputFiles() and all("field-peaks" in path for path in peak.inputFiles())
+    assert [r.z for r in peak.collect()] == pytest.approx([50.0] * peak.count())
+
+
 def test_points_count_only_at_nodes_within_reach():
     """With a reach, a far node gets nothing from a point, not even what the kernel leaves there."""
     grid, reach = fo.Grid.over(), 2.0

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorfield import config
 from sensorfield.operators.components import connect
-from sensorfield.operators.field import Frames, Grid, assign_frames, grid_nodes
+from sensorfield.operators.field import Frames, Grid, frame_span, grid_nodes
 from sensorfield.operators.joins import broadcast_when_small
 from sensorfield.session import cut_lineage
 
@@ -83,7 +83,8 @@ def area_visitors(mobile: DataFrame, nodes: DataFrame, frames: Frames = Frames()
     """
     grid = grid or Grid.over()
     ix, iy = grid.nearest("lon", "lat")
-    seen = assign_frames(mobile, replace(frames, window=frames.step)).groupBy("frame", ix.alias("ix"), iy.alias("iy"), "sensor_id").agg(
+    hours = frame_span(mobile, replace(frames, window=frames.step)).withColumnRenamed("first_frame", "frame")
+    seen = hours.groupBy("frame", ix.alias("ix"), iy.alias("iy"), "sensor_id").agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("readings"), F.max("cpm").alias("peak_cpm"))
     inside = seen.join(broadcast_when_small(nodes.select("frame", "ix", "iy", "area")), ["frame", "ix", "iy"])
     return inside.groupBy("area", "sensor_id").agg(

@@ -157,6 +157,12 @@ def test_assign_frames_boundaries(spark):
     assert 2 not in got
 
 
+def test_frames_shorter_than_their_step_leave_gaps(spark):
+    df = spark.createDataFrame([(0, at(2)), (1, at(2, 30)), (2, at(2, 31)), (3, None)], "seq long, ts timestamp_ntz")
+    found = fo.frame_span(df, fo.Frames(window=timedelta(minutes=30))).select("seq", "first_frame", "last_frame")
+    assert sorted(map(tuple, found.collect())) == [(0, 2, 2), (2, 3, 3)]
+
+
 def test_quantile_cases(spark):
     df = spark.createDataFrame([(10.0,), (20.0,), (30.0,), (40.0,), (0.0,), (-5.0,), (None,)], "cpm double")
     r = stats.positive_quantile(df, "cpm", 0.99, 6.0).collect()[0]

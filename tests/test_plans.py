@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from sensorfield.plans import field_jobs, fields, ingest_jobs, series_jobs
+from sensorfield.plans import field_jobs, fields, ingest_jobs, regions, series_jobs
 from sensorfield.plans.ingest import ingest, read_stored
 from sensorfield.session import fresh_path
 from sensorfield.sources import tables as tb
@@ -54,6 +54,11 @@ def test_bounded_field_has_no_python(spark, sf001):
     assert "FlatMapGroupsInPandas" not in text and "ArrowEvalPython" not in text
 
 
+def test_the_hour_of_a_reading_is_worked_out_once(spark, sf001):
+    nodes = spark.createDataFrame([(0, 0, 0, 0)], "frame int, ix int, iy int, area long")
+    assert plan(regions.area_visitors(tb.mobile_readings(spark, sf001), nodes)).count("timestampdiff") == 1
+
+
 def test_ingestion_reads_only_needed_columns(spark, sf001):
     text = plan(ingest_jobs.limit_rows(spark, sf001))
     assert "FlatMapGroupsInPandas" not in text
